@@ -1,0 +1,60 @@
+"""Window features of the next step of one series, from its value history.
+
+Recursive forecasting appends each prediction to the history and needs the
+features of the following week. These numpy helpers compute that single
+row with the same definitions as the window operators (rows, not weeks;
+nulls skipped; EMA with its gap rule), inside a per-series task.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+from tessera.operators.windows import EMA_SPANS, LAGS, PCT_PERIODS, ROLL_WINDOWS
+
+
+def _last_valid(values: np.ndarray) -> float:
+    ok = values[~np.isnan(values)]
+    return float(ok[-1]) if len(ok) else math.nan
+
+
+def next_window_features(history: np.ndarray) -> dict[str, float]:
+    """The 28 window features of the row after ``history`` (NaN marks nulls)."""
+    t = len(history)
+    out: dict[str, float] = {}
+    for n in LAGS:
+        out[f"lag_{n}"] = float(history[t - n]) if t - n >= 0 else math.nan
+    for w in ROLL_WINDOWS:
+        frame = history[max(0, t - w):t]
+        frame = frame[~np.isnan(frame)]
+        out[f"roll_mean_{w}"] = float(frame.mean()) if len(frame) else math.nan
+        out[f"roll_std_{w}"] = float(frame.std(ddof=1)) if len(frame) >= 2 else 0.0
+        out[f"roll_min_{w}"] = float(frame.min()) if len(frame) else math.nan
+        out[f"roll_max_{w}"] = float(frame.max()) if len(frame) else math.nan
+    current = _last_valid(history)
+    for n in PCT_PERIODS:
+        base = _last_valid(history[: t - n + 1]) if t - n + 1 > 0 else math.nan
+        if math.isnan(current) or math.isnan(base) or (current == 0 and base == 0):
+            out[f"pct_change_{n}"] = 0.0
+        elif base == 0:
+            out[f"pct_change_{n}"] = math.nan
+        else:
+            out[f"pct_change_{n}"] = current / base - 1.0
+    for s in EMA_SPANS:
+        alpha = 2.0 / (s + 1)
+        e, gap = math.nan, 0
+        for v in history:
+            if math.isnan(v):
+                if not math.isnan(e):
+                    gap += 1
+                continue
+            if math.isnan(e):
+                e = float(v)
+            else:
+                d = (1 - alpha) ** (gap + 1)
+                e = (d * e + alpha * v) / (d + alpha)
+            gap = 0
+        out[f"ema_{s}"] = e
+    return out

@@ -1,0 +1,198 @@
+"""Small gradient-boosted regression trees for per-group models.
+
+Used inside grouped pandas tasks when every series needs its own model: a
+series has at most a few hundred rows, so one task fits it in memory while
+Spark spreads the series over the cluster. Squared-error loss, exact greedy
+splits, two growth policies (best-first with a leaf budget, or level-wise
+with a depth limit), row and feature subsampling, and early stopping on a
+validation set. Models over all rows use MLlib instead.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+MISSING = -1e300
+
+
+@dataclass(frozen=True)
+class TreeParams:
+    learning_rate: float = 0.05
+    max_leaves: int | None = None
+    max_depth: int | None = None
+    min_rows_per_leaf: int = 1
+    l2: float = 0.0
+    feature_fraction: float = 1.0
+    row_fraction: float = 1.0
+    max_rounds: int = 2000
+    patience: int = 100
+    seed: int = 42
+
+
+# Best-first growth: 31 leaves of at least 20 rows, 0.9 of features and 0.8 of rows per tree.
+LEAF_LIMITED = TreeParams(learning_rate=0.05, max_leaves=31, min_rows_per_leaf=20, feature_fraction=0.9,
+                          row_fraction=0.8)
+# Level-wise growth: depth 6, L2 of 1 on leaf values, 0.8 of rows and features per tree.
+DEPTH_LIMITED = TreeParams(learning_rate=0.05, max_depth=6, min_rows_per_leaf=1, l2=1.0, feature_fraction=0.8,
+                           row_fraction=0.8)
+FAMILIES = {"leaf_limited": LEAF_LIMITED, "depth_limited": DEPTH_LIMITED}
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(x), dtype=np.int64)
+        for _ in range(64):
+            inner = self.feature[node] >= 0
+            if not inner.any():
+                break
+            f = np.where(inner, self.feature[node], 0)
+            go_left = x[np.arange(len(x)), f] <= self.threshold[node]
+            node = np.where(inner, np.where(go_left, self.left[node], self.right[node]), node)
+        return self.value[node]
+
+
+def _best_split(x: np.ndarray, g: np.ndarray, rows: np.ndarray, feats: np.ndarray, p: TreeParams):
+    m = len(rows)
+    if m < 2 * p.min_rows_per_leaf or len(feats) == 0:
+        return None
+    xs = x[np.ix_(rows, feats)]
+    order = np.argsort(xs, axis=0, kind="stable")
+    xs = np.take_along_axis(xs, order, 0)
+    gs = g[rows][order]
+    left = np.cumsum(gs, axis=0)[:-1]
+    total = gs.sum(axis=0)
+    nl = np.arange(1, m)[:, None].astype(float)
+    nr = m - nl
+    gain = left ** 2 / (nl + p.l2) + (total - left) ** 2 / (nr + p.l2) - total ** 2 / (m + p.l2)
+    ok = (nl >= p.min_rows_per_leaf) & (nr >= p.min_rows_per_leaf) & (xs[:-1] < xs[1:])
+    gain = np.where(ok, gain, -np.inf)
+    flat = int(np.argmax(gain))
+    i, j = divmod(flat, gain.shape[1])
+    if not np.isfinite(gain[i, j]) or gain[i, j] <= 1e-12:
+        return None
+    f = int(feats[j])
+    thr = 0.5 * (xs[i, j] + xs[i + 1, j]) if xs[i, j] > MISSING else xs[i, j]
+    mask = x[rows, f] <= thr
+    return float(gain[i, j]), f, float(thr), rows[mask], rows[~mask]
+
+
+def grow_tree(x: np.ndarray, g: np.ndarray, rows: np.ndarray, feats: np.ndarray, p: TreeParams) -> Tree:
+    feature, threshold, left, right, value = [-1], [0.0], [-1], [-1], [0.0]
+    members = {0: rows}
+    depth = {0: 0}
+
+    def leaf_value(r):
+        return p.learning_rate * g[r].sum() / (len(r) + p.l2) if len(r) else 0.0
+
+    value[0] = leaf_value(rows)
+    frontier = {0: _best_split(x, g, rows, feats, p)}
+    leaves = 1
+    while frontier:
+        if p.max_leaves is not None:
+            if leaves >= p.max_leaves:
+                break
+            node = max((n for n in frontier if frontier[n] is not None), key=lambda n: frontier[n][0], default=None)
+            if node is None:
+                break
+            to_split = [node]
+        else:
+            to_split = [n for n in frontier if frontier[n] is not None
+                        and (p.max_depth is None or depth[n] < p.max_depth)]
+            if not to_split:
+                break
+        for node in to_split:
+            _, f, thr, lr, rr = frontier.pop(node)
+            ids = []
+            for r in (lr, rr):
+                feature.append(-1), threshold.append(0.0), left.append(-1), right.append(-1)
+                value.append(leaf_value(r))
+                nid = len(feature) - 1
+                members[nid], depth[nid] = r, depth[node] + 1
+                ids.append(nid)
+            feature[node], threshold[node], left[node], right[node] = f, thr, ids[0], ids[1]
+            leaves += 1
+            for nid in ids:
+                can_grow = p.max_depth is None or depth[nid] < p.max_depth
+                frontier[nid] = _best_split(x, g, members[nid], feats, p) if can_grow else None
+        if p.max_leaves is None:
+            frontier = {n: s for n, s in frontier.items() if s is not None}
+    return Tree(np.array(feature), np.array(threshold), np.array(left), np.array(right), np.array(value))
+
+
+@dataclass
+class Booster:
+    base: float
+    trees: list
+
+    def predict(self, x: np.ndarray, rounds: int | None = None) -> np.ndarray:
+        x = prepare(x)
+        out = np.full(len(x), self.base)
+        for t in self.trees[: rounds if rounds is not None else len(self.trees)]:
+            out += t.predict(x)
+        return out
+
+    def feature_gain(self, n_features: int) -> np.ndarray:
+        gains = np.zeros(n_features)
+        for t in self.trees:
+            for f in t.feature[t.feature >= 0]:
+                gains[f] += 1.0
+        return gains
+
+
+def prepare(x: np.ndarray) -> np.ndarray:
+    x = np.asarray(x, dtype=float)
+    return np.where(np.isfinite(x), x, MISSING)
+
+
+def fit(x: np.ndarray, y: np.ndarray, p: TreeParams, rounds: int | None = None,
+        valid: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[Booster, int, float | None]:
+    """Fit up to ``rounds`` (default ``p.max_rounds``) trees.
+
+    With ``valid``, stops after ``p.patience`` rounds without a lower
+    validation RMSE and keeps the best prefix. Returns the booster, its
+    number of rounds and the best validation RMSE.
+    """
+    x = prepare(x)
+    y = np.asarray(y, dtype=float)
+    rng = np.random.default_rng(p.seed)
+    n, n_feat = x.shape
+    base = float(y.mean()) if n else 0.0
+    pred = np.full(n, base)
+    total = rounds if rounds is not None else p.max_rounds
+    trees = []
+    best_rmse, best_round = None, 0
+    if valid is not None:
+        vx, vy = prepare(valid[0]), np.asarray(valid[1], dtype=float)
+        vpred = np.full(len(vx), base)
+    for r in range(total):
+        g = y - pred
+        rows = np.arange(n) if p.row_fraction >= 1.0 else np.sort(
+            rng.choice(n, size=max(1, int(round(p.row_fraction * n))), replace=False))
+        feats = np.arange(n_feat) if p.feature_fraction >= 1.0 else np.sort(
+            rng.choice(n_feat, size=max(1, int(round(p.feature_fraction * n_feat))), replace=False))
+        tree = grow_tree(x, g, rows, feats, p)
+        trees.append(tree)
+        pred += tree.predict(x)
+        if valid is not None:
+            vpred += tree.predict(vx)
+            rmse = float(np.sqrt(np.mean((vy - vpred) ** 2)))
+            if best_rmse is None or rmse < best_rmse:
+                best_rmse, best_round = rmse, r + 1
+            elif r + 1 - best_round >= p.patience:
+                break
+    if valid is not None:
+        trees = trees[:best_round]
+    return Booster(base, trees), len(trees), best_rmse
+
+
+def with_rounds(p: TreeParams, rounds: int) -> TreeParams:
+    return replace(p, max_rounds=rounds)
