@@ -66,3 +66,16 @@ def checkpoint_path(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared checkpoint folder for a job's own state."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, name) if "://" not in root else root.rstrip("/") + "/" + name
+
+
+def spread(df: DataFrame, n_groups: int, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into a fixed number of partitions.
+
+    Used before grouped Python tasks whose cost is compute, not bytes:
+    adaptive execution would merge such small shuffle partitions into a few
+    tasks, while an explicit partition count is kept, so groups run in
+    parallel. The count is at most the number of groups and a few tasks per core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(int(n_groups), cores * 4))
+    return df.repartition(parts, *keys)
