@@ -62,22 +62,40 @@ class Tree:
 
 def _best_split(x: np.ndarray, g: np.ndarray, rows: np.ndarray, feats: np.ndarray, p: TreeParams):
     m = len(rows)
-    if m < 2 * p.min_rows_per_leaf or len(feats) == 0:
+    if m < 2 * p.min_rows_per_leaf or m < 2 or len(feats) == 0:
         return None
-    xs = x[np.ix_(rows, feats)]
-    order = np.argsort(xs, axis=0, kind="stable")
-    xs = np.take_along_axis(xs, order, 0)
-    gs = g[rows][order]
-    left = np.cumsum(gs, axis=0)[:-1]
-    total = gs.sum(axis=0)
-    nl = np.arange(1, m)[:, None].astype(float)
-    nr = m - nl
+    xs = x[rows][:, feats]
+    gr = g[rows]
+    if m == 2:
+        differ = np.nonzero(xs[0] != xs[1])[0]
+        if len(differ) == 0:
+            return None
+        j = int(differ[0])
+        gain = (gr[0] ** 2 + gr[1] ** 2) / (1 + p.l2) - (gr[0] + gr[1]) ** 2 / (2 + p.l2)
+        if gain <= 1e-12:
+            return None
+        lo_i = 0 if xs[0, j] < xs[1, j] else 1
+        f = int(feats[j])
+        lo, hi = xs[lo_i, j], xs[1 - lo_i, j]
+        thr = 0.5 * (lo + hi) if lo > MISSING else lo
+        return float(gain), f, float(thr), rows[[lo_i]], rows[[1 - lo_i]]
+    order = xs.argsort(axis=0, kind="stable")
+    cols = np.arange(xs.shape[1])
+    xs = xs[order, cols]
+    gs = gr[order]
+    csum = gs.cumsum(axis=0)
+    left = csum[:-1]
+    total = csum[-1]
+    nl = _COUNTS[m][0]
+    nr = _COUNTS[m][1]
     gain = left ** 2 / (nl + p.l2) + (total - left) ** 2 / (nr + p.l2) - total ** 2 / (m + p.l2)
-    ok = (nl >= p.min_rows_per_leaf) & (nr >= p.min_rows_per_leaf) & (xs[:-1] < xs[1:])
+    ok = xs[:-1] < xs[1:]
+    if p.min_rows_per_leaf > 1:
+        ok &= (nl >= p.min_rows_per_leaf) & (nr >= p.min_rows_per_leaf)
     gain = np.where(ok, gain, -np.inf)
-    flat = int(np.argmax(gain))
+    flat = int(gain.argmax())
     i, j = divmod(flat, gain.shape[1])
-    if not np.isfinite(gain[i, j]) or gain[i, j] <= 1e-12:
+    if not gain[i, j] > 1e-12:
         return None
     f = int(feats[j])
     thr = 0.5 * (xs[i, j] + xs[i + 1, j]) if xs[i, j] > MISSING else xs[i, j]
@@ -85,6 +103,18 @@ def _best_split(x: np.ndarray, g: np.ndarray, rows: np.ndarray, feats: np.ndarra
     return float(gain[i, j]), f, float(thr), rows[mask], rows[~mask]
 
 
+class _CountCache(dict):
+    """Left and right row counts of every split position, per node size."""
+
+    def __missing__(self, m):
+        nl = np.arange(1, m, dtype=float)[:, None]
+        self[m] = (nl, m - nl)
+        return self[m]
+
+
+_COUNTS = _CountCache()
+
+
 def grow_tree(x: np.ndarray, g: np.ndarray, rows: np.ndarray, feats: np.ndarray, p: TreeParams) -> Tree:
     feature, threshold, left, right, value = [-1], [0.0], [-1], [-1], [0.0]
     members = {0: rows}
