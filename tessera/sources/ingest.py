@@ -64,18 +64,32 @@ def sales_rejection_reason() -> Column:
 def latest_version(df: DataFrame, key: list[str], version: str) -> DataFrame:
     """Keep, per key, the row with the greatest ``version`` value.
 
-    One aggregate with ``max_by`` on a struct of the other columns: partial
-    aggregation combines copies map-side, and no sort or window is needed.
+    One hash aggregate of ``max_by`` per column (a null value of the winning
+    row is kept): partial aggregation combines copies map-side, and no sort
+    or window is needed. Rows equal in key and version must be identical.
     """
-    others = [c for c in df.columns if c not in key]
+    others = [c for c in df.columns if c not in key and c != version]
     return (df.groupBy(*key)
-            .agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-            .select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]))
+            .agg(*[F.max_by(F.col(c), F.col(version)).alias(c) for c in others], F.max(version).alias(version))
+            .select(*df.columns))
 
 
-def clean_weekly_sales(raw: DataFrame) -> Cleaned:
-    """Validate raw sales rows and keep the latest loaded version per store-department-week."""
-    valid, quarantine = _split_by_reason(raw, sales_rejection_reason())
+def sales_valid() -> Column:
+    """A plain predicate for valid sales rows, so null checks reach the Parquet scan."""
+    return F.col("dept_id").isNotNull() & F.col("week_date").isNotNull() & (F.dayofweek("week_date") == 6)
+
+
+def clean_weekly_sales(raw: DataFrame, series_keys: list[str] | None = ("store_id", "dept_id")) -> Cleaned:
+    """Validate raw sales rows and keep the latest loaded version per store-department-week.
+
+    Valid rows are hash-partitioned by series before deduplication; that
+    partitioning also satisfies the per-series windows and aggregates that
+    follow, so the whole chain needs one shuffle.
+    """
+    _, quarantine = _split_by_reason(raw, sales_rejection_reason())
+    valid = raw.where(sales_valid())
+    if series_keys:
+        valid = valid.repartition(*series_keys)
     clean = latest_version(valid, SALES_KEY, "loaded_at").select(*raw.columns)
     return Cleaned(clean, quarantine)
 
@@ -258,7 +272,8 @@ def rating_rejection_reason() -> Column:
 
 def clean_ratings(raw: DataFrame) -> Cleaned:
     """Valid ratings only, each user's latest rating of each movie."""
-    valid, quarantine = _split_by_reason(raw, rating_rejection_reason())
+    _, quarantine = _split_by_reason(raw, rating_rejection_reason())
+    valid = raw.where(F.col("rating").isNotNull() & F.col("rating").isin(VALID_RATINGS))
     clean = latest_version(valid, RATING_KEY, "rated_at").select(*raw.columns)
     return Cleaned(clean, quarantine)
 
