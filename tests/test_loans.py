@@ -107,3 +107,10 @@ def test_preprocessed_matrix_shape(spark, sf_small):
     widths = {len(r["features"]) for r in rows}
     assert len(widths) == 1
     assert all(v is not None for r in rows for v in r["features"])
+
+
+def test_scale_uses_fractional_median_on_integer_column(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,), (10,), (None,)], "x int")
+    scale = enc.unit_scales(df, {"x": 2.5}).first()["scale"]
+    import numpy as np
+    assert scale == pytest.approx(float(np.std([1, 2, 3, 10, 2.5])), rel=1e-12)
