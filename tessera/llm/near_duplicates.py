@@ -168,8 +168,10 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str, size: int = 5, p
     rest = (others.toDF("a", "band", "group_a", "own_a").join(members.toDF("b", "band", "group_b", "own_b"), "band")
             .filter((F.col("group_a") != F.col("group_b")) & _may_match("own_a", "own_b", percent / 100))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _confirmed(rest, sets, percent)
-    groups = connected_components(links.union(more)).toDF("class", "group")
+    more = cut_lineage(_confirmed(rest, sets, percent))
+    if not more.isEmpty():
+        groups = connected_components(links.union(more)).toDF("doc", "group")
+    groups = groups.withColumnRenamed("doc", "class")
 
     return (signed.select("doc", *same).join(classes, same, "left").join(groups, "class", "left")
             .select(F.col("doc").alias(key), "n_shingles", F.coalesce("group", "class", "doc").alias("component_id")))
