@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: str, weights: tupl
     Every row of a source is taken ``floor(target / source_size)`` times; the
     remainder goes to the rows under the source's hash threshold. What a large
     row at the threshold leaves open is filled the same way from the later
-    rows that are small enough.
+    rows that are small enough, so a target is missed by less than one row's size.
 
     A null source is a source of its own; null sizes count as 0; rows with
     equal keys are taken alike; an empty table gives an empty one. Columns
