@@ -39,7 +39,7 @@ def numeric_and_categorical(df: DataFrame) -> tuple[list[str], list[str]]:
 
 def loan_feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan application column with its type name and modelling role, in table order."""
-    roles = feature_roles(raw_loans(spark, data_dir))
+    roles = feature_roles(read_table(spark, data_dir, "loan_applications", declared=False))
     return spark.createDataFrame(roles, "column_name string, data_type string, role string")
 
 
@@ -249,7 +249,7 @@ cum AS (SELECT *, sum(pos) OVER o AS tp, sum(neg) OVER o AS fp,
                lead(neg) OVER (ORDER BY threshold DESC NULLS FIRST) AS nn,
                row_number() OVER (ORDER BY threshold DESC NULLS FIRST) AS i
         FROM pts WINDOW o AS (ORDER BY threshold DESC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-kept AS (SELECT * FROM cum WHERE i = 1 OR np IS NULL OR np <> pos OR nn <> neg)
+kept AS (SELECT * FROM cum WHERE i <= 2 OR np IS NULL OR np <> pos OR nn <> neg)
 SELECT (row_number() OVER (ORDER BY threshold DESC NULLS FIRST) - 1)::INT AS point, threshold,
        fp / (SELECT sum(neg) FROM sc) AS fpr, tp / (SELECT sum(pos) FROM sc) AS tpr
 FROM kept

@@ -1,58 +1,71 @@
+import datetime
+
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tessera.functions.series_math import next_window_features
-from tessera.operators import boosting
+from tessera.operators.metrics import roc_auc, roc_curve
 from tessera.operators.windows import series_window, window_feature_columns
-from tessera.plans import forecasting
-
-
-def test_booster_beats_constant_on_planted_signal():
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(120, 6))
-    y = 4 * x[:, 0] + rng.normal(scale=0.2, size=120)
-    for params in boosting.FAMILIES.values():
-        model, rounds, rmse = boosting.fit(x[:90], y[:90], params, valid=(x[90:], y[90:]))
-        const = np.sqrt(np.mean((y[90:] - y[:90].mean()) ** 2))
-        assert rmse < 0.7 * const and 1 <= rounds <= params.max_rounds
-
-
-def test_next_window_features_match_spark(spark):
-    values = [10.0, 20.0, None, 0.0, 50.0, 7.0]
-    rows = [(1, 1, i, v) for i, v in enumerate(values + [None])]
-    df = spark.createDataFrame(rows, "store_id long, dept_id int, t int, weekly_sales double")
-    out = df.withColumns(window_feature_columns("weekly_sales", series_window(["store_id", "dept_id"], "t"))) \
-        .orderBy("t").collect()[-1]
-    got = next_window_features(np.array([np.nan if v is None else v for v in values]))
-    for name, v in got.items():
-        expected = out[name]
-        if expected is None:
-            assert np.isnan(v), name
-        else:
-            assert v == pytest.approx(expected, rel=1e-9, abs=1e-12), name
-
-
-def test_carry_update_known_case():
-    class Sum:
-        def predict(self, x):
-            return x[:, 0] + x[:, 1]
-    import pandas as pd
-    last = pd.Series({"lag_1": 100.0, "lag_12": 7.0})
-    assert forecasting._carry_forecast(Sum(), last, ["lag_1", "lag_12"], 3) == [107.0, 107.0, 107.0]
-
-
-def test_series_jobs_shapes(spark, sf_small):
-    sel = forecasting.series_model_selection(spark, sf_small)
-    per = sel.groupBy("store_id", "dept_id").agg(F.count(F.lit(1)).alias("n"),
-                                                 F.countDistinct(F.when(F.col("selected"), F.col("family"))).alias("s"))
-    assert per.where("n <> 10 OR s <> 1").count() == 0
-    ev = forecasting.series_holdout_evaluation(spark, sf_small)
-    avp = forecasting.sales_holdout_actual_vs_predicted(spark, sf_small)
-    check = (avp.where("actual IS NOT NULL").groupBy("store_id", "dept_id")
-             .agg(F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("m")).join(ev, ["store_id", "dept_id"]))
-    assert check.where(F.abs(F.col("m") - F.col("mae")) > 1e-6 * F.abs(F.col("mae"))).count() == 0
-    fc = forecasting.series_sales_forecast(spark, sf_small)
-    assert fc.groupBy("store_id", "dept_id").count().where("count <> 12").count() == 0
-    assert fc.where(F.isnan("forecast") | F.col("forecast").isNull()).count() == 0
-    assert forecasting.recursive_sales_forecast(spark, sf_small).count() == fc.count()
+from tessera.plans import loans
+from tessera.plans import statistical_forecasts as sf
+
+
+def test_average_survives_long_gaps(spark):
+    values = [10.0, 20.0, 30.0, *[None] * 300, 50.0]
+    df = spark.createDataFrame([(1, i, v) for i, v in enumerate(values)], "s long, t int, y double")
+    rows = df.withColumns(window_feature_columns("y", series_window(["s"], "t"))).orderBy("t").collect()
+    assert [r.ema_4 for r in rows[:4]] == [None, 10.0, pytest.approx(14.0), pytest.approx(20.4)]
+    assert rows[-1].ema_4 == pytest.approx(20.4)
+
+
+def plain_forecast(method, train, day):
+    """The three methods on a list of (day, value)."""
+    days, values = np.array([d for d, _ in train], float), np.array([v for _, v in train])
+    same = [i for i, d in enumerate(days) if d < day and (day - d) % 364 == 0]
+    if method == "drift":
+        slope = (values[-1] - values[0]) / (days[-1] - days[0]) if len(train) > 1 else 0.0
+        return values[-1] + slope * (day - days[-1])
+    if method == "seasonal_naive":
+        return values[same[-1]] if same else values[-1]
+    slope = np.cov(days, values)[0, 1] / np.var(days, ddof=1) if len(train) > 1 else 0.0
+    line = lambda d: values.mean() + slope * (d - days.mean())
+    return line(day) + (np.mean([values[i] - line(days[i]) for i in same]) if same else 0.0)
+
+
+def test_methods_match_plain_versions(spark, sf_small):
+    rows = sf.observed_rows(spark, sf_small).orderBy("day").collect()
+    series = {}
+    for r in rows:
+        series.setdefault((r.store_id, r.dept_id), []).append((r.day, r.weekly_sales))
+    found = {(r.store_id, r.dept_id, r.method): r for r in sf.statistical_method_selection(spark, sf_small).collect()}
+    assert len(found) == 3 * len(series)
+    rmse = lambda m, train, valid: np.sqrt(np.mean([(plain_forecast(m, train, d) - v) ** 2 for d, v in valid]))
+    for key, own in list(series.items())[:12]:
+        n, b = len(own), len(own) // 6
+        for m in sf.METHODS:
+            folds = [rmse(m, own[:n - (6 - f) * b], own[n - (6 - f) * b:n - (5 - f) * b]) for f in range(1, 6)]
+            cut = int(0.8 * n)
+            row = found[(*key, m)]
+            assert row.cv_rmse == pytest.approx(np.mean(folds), rel=1e-6, abs=1e-6)
+            assert row.holdout_rmse == pytest.approx(rmse(m, own[:cut], own[cut:]), rel=1e-6, abs=1e-6)
+    forecast = sf.statistical_sales_forecast(spark, sf_small).collect()
+    assert len(forecast) == 12 * len(series)
+    for r in forecast[:200]:
+        day = (r.week_date - datetime.date(1970, 1, 1)).days
+        assert found[r.store_id, r.dept_id, r.method].selected
+        assert r.forecast == pytest.approx(plain_forecast(r.method, series[r.store_id, r.dept_id], day), rel=1e-6, abs=1e-6)
+
+
+def test_roc_of_groups_and_single_classes(spark):
+    rows = [("a", 1, 4.0), ("a", 1, 3.0), ("a", 1, 2.0), ("a", 0, 1.0), *(("b", i % 2, i / 10) for i in range(60)), ("c", 1, 5.0)]
+    df = spark.createDataFrame(rows, "g string, label int, score double")
+    curve = roc_curve(df, "label", "score", ["g"]).orderBy("g", "point").collect()
+    assert [r.threshold for r in curve if r.g == "a"] == [None, 4.0, 2.0, 1.0]
+    assert [(r.fpr, r.tpr) for r in curve if r.g == "c"] == [(None, 0.0), (None, 1.0)]
+    none = roc_auc(df.where("g = 'z'"), "label", "score").collect()
+    assert [tuple(r) for r in none] == [(0, 0, None)]
+
+
+def test_roles_follow_the_table(spark, tmp_path):
+    spark.createDataFrame([(1, "x")], "loan_id int, note string").write.parquet(str(tmp_path / "loan_applications.parquet"))
+    assert [tuple(r) for r in loans.loan_feature_roles(spark, str(tmp_path)).collect()] == [
+        ("loan_id", "int", "id"), ("note", "string", "categorical")]
