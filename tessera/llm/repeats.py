@@ -26,6 +26,7 @@ GRAM = 32
 BLOCK_BYTES = 1 << 21
 HELD_PIECES = 1_000_000
 ARRAY_BYTES = 1 << 21
+NO_KEY = -(1 << 63)
 _LETTERS = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 PIECE = np.dtype([("anchor", "i8"), ("content", "i8"), ("doc", "i8"), ("start", "i8"), ("windows", "i8")])
@@ -237,6 +238,26 @@ def maximal_repeats(texts: list[bytes], places: list[tuple[int, int]],
         yield length, [(places[o][0], places[o][1] + i) for o, i in zip(owner[at].tolist(), inner[at].tolist())]
 
 
+def later_spans(texts: list[bytes], places: list[tuple[int, int]], least: int) -> list[tuple[int, int, int]]:
+    """The bytes (document, offset, length) of all but the first occurrence of every maximal repeat, as separate runs.
+
+    Repeats lie within each other; joined to runs, they give a few rows per text however many others share them.
+    """
+    longest: dict[tuple[int, int], int] = {}
+    for length, found in maximal_repeats(texts, places, least):
+        first = min(found)
+        for place in found:
+            if place != first and longest.get(place, 0) < length:
+                longest[place] = length
+    runs: list[tuple[int, int, int]] = []
+    for (doc, start), length in sorted(longest.items()):
+        if runs and runs[-1][0] == doc and start <= runs[-1][1] + runs[-1][2]:
+            runs[-1] = (doc, runs[-1][1], max(runs[-1][2], start + length - runs[-1][1]))
+        else:
+            runs.append((doc, start, length))
+    return runs
+
+
 def _partial_repeats(texts: DataFrame, open_pieces: DataFrame, least: int) -> DataFrame:
     """Spans of all but the first occurrence in each group of maximal repeats among the pieces."""
     wanted = open_pieces.groupBy("doc").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("pieces"))
@@ -253,9 +274,7 @@ def _partial_repeats(texts: DataFrame, open_pieces: DataFrame, least: int) -> Da
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(rows: dict) -> pa.RecordBatch:
-            places = list(rows)
-            later = {(doc, start, length) for length, places_ in maximal_repeats(
-                list(rows.values()), [p[1:] for p in places], least) for doc, start in sorted(places_)[1:]}
+            later = later_spans(list(rows.values()), [place[1:] for place in rows], least)
             return pa.RecordBatch.from_arrays(
                 [pa.array(list(c), pa.int64()) for c in (zip(*later) if later else [()] * 3)], ["doc", "start", "length"])
         held: dict[tuple[int, int, int], bytes] = {}
@@ -293,8 +312,10 @@ def remove_repeats(docs: DataFrame, key: str, text: str, least: int = 100) -> Da
     bytes) and ``kept``, the remaining bytes of the UTF-8 text. What repeats is
     judged on the whole input, not on what is left of it. Null texts are
     empty. Rows with equal keys count as one document, and must have one text.
+    A null key comes before all others; the smallest 64-bit integer stands for it.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    # Without nulls in the key, both joins with the texts read the same shuffled copy of them.
+    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc"), F.col(text).alias("text"))
     spans = repeated_spans(texts, least).groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,4 +336,4 @@ def remove_repeats(docs: DataFrame, key: str, text: str, least: int = 100) -> Da
                                              ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
     return (texts.join(spans, "doc", "left").select("doc", "text", "spans")
             .mapInArrow(cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumnRenamed("doc", key))
+            .withColumn("doc", F.nullif("doc", F.lit(NO_KEY))).withColumnRenamed("doc", key))

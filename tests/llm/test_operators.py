@@ -72,6 +72,18 @@ def test_removed_bytes_match_brute_force(docs, texts):
     assert {r[0]: tuple(r[1:]) for r in rows} == expected
 
 
+def test_repeats_within_each_other_give_one_run_per_text(spark):
+    shared = prose(40, 31)
+    rows = [(None, shared[:180]), *((k, f"{k}{k}{shared[10 * k:]}") for k in range(6)), (9, None)]
+    cut = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 100)
+    found = {r.doc_id: (r.n_removed, r.n_spans) for r in cut.collect()}
+    whole = len(shared.encode())
+    assert found[None] == found[9] == (0, 0) and found[0] == (len(shared[:180].encode()), 1)
+    assert all(found[k] == (whole - len(shared[:10 * k].encode()), 1) for k in range(1, 6))
+    texts = [f"{k}{shared}{k}".encode() for k in range(5)]
+    assert repeats.later_spans(texts, [(k, 7) for k in range(5)], 100) == [(k, 8, whole) for k in range(1, 5)]
+
+
 def test_groups_match_all_pairs(docs, texts):
     for size in (2, 5):
         sets = {k: set(near_duplicates.shingle_set(t, size).tolist()) for k, t in texts.items()}
