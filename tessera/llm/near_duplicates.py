@@ -86,19 +86,23 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
                                  "sketch array<long>, samples long")
 
 
-def _may_match(a: str, b: str, limit: float) -> Column:
-    """Whether the sketches of ``a`` and ``b`` leave a similarity of ``limit`` possible.
+def _sketches_of(sketches: DataFrame, side: str) -> DataFrame:
+    """The sketches as columns of side ``a`` or ``b`` of a pair."""
+    return sketches.toDF(side, f"samples_{side}", *[f"{side}{i}" for i in range(SKETCH_WORDS)])
+
+
+def _may_match(limit: float) -> Column:
+    """Whether the sketches of a pair's sides leave a similarity of ``limit`` possible.
 
     From the share p of differing bits, the number of samples that differ is
-    -n/2 ln(1 - 2p) for n bits.
+    -n/2 ln(1 - 2p) for n bits; solved for the bits, the test needs no
+    logarithm. Each word is a column that is never null: then Spark compiles
+    the test to a few instructions per word, over ten times as fast as on arrays.
     """
-    bits = 64 * SKETCH_WORDS
-    differ = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)),
-                 F.lit(0))
-    share = F.least(2.0 * differ / bits, F.lit(0.99))
-    changed = -bits / 2 * F.log(1 - share)
-    both = F.col(f"{a}.samples") + F.col(f"{b}.samples")
-    return (both - changed) >= (limit - MARGIN) * (both + changed)
+    bits, least = 64 * SKETCH_WORDS, limit - MARGIN
+    differ = sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    both = F.col("samples_a") + F.col("samples_b")
+    return differ <= bits / 2 * (1 - F.exp(both * (-2 / bits * (1 - least) / (1 + least))))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -147,12 +151,13 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str, size: int = 5, p
     banded = cut_lineage(banded.join(shared, "band"))
     reach = banded.groupBy("doc").agg(F.sum("members").alias("reach"))
     hubs = banded.join(reach, "doc").groupBy("band").agg(F.max(F.struct("reach", -F.col("doc"))).alias("hub"))
-    sketches = cut_lineage(first.join(reach, "doc", "left_semi").select("doc", F.struct("sketch", "samples").alias("own")))
+    words = [F.coalesce(F.col("sketch")[i], F.lit(0)).alias(f"word_{i}") for i in range(SKETCH_WORDS)]
+    sketches = cut_lineage(first.join(reach, "doc", "left_semi").select("doc", F.coalesce("samples", F.lit(0)).alias("samples"), *words))
     sets = cut_lineage(_shingle_sets(texts, sketches.select("doc"), size))
 
     def with_sketches(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(sketches.toDF("a", "own_a"), "a").join(sketches.toDF("b", "own_b"), "b")
-                .filter(_may_match("own_a", "own_b", percent / 100)).select("a", "b"))
+        return (pairs.join(_sketches_of(sketches, "a"), "a").join(_sketches_of(sketches, "b"), "b")
+                .filter(_may_match(percent / 100)).select("a", "b"))
 
     hubs = hubs.select("band", -F.col("hub").getField(hubs.schema["hub"].dataType.names[1]).alias("b")).toDF("band", "b")
     to_hub = banded.select("band", F.col("doc").alias("a")).join(hubs, "band").filter("a != b").select("a", "b").distinct()
@@ -163,10 +168,13 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str, size: int = 5, p
               .withColumn("group", F.coalesce("group", "doc")))
     of_hub = hubs.toDF("band", "doc").join(groups, "doc", "left").select("band", F.coalesce("group", "doc").alias("hub_group"))
     outside = placed.join(of_hub, "band").filter("group != hub_group")
-    members = placed.join(outside.select("band").distinct(), "band", "left_semi").join(sketches, "doc")
-    others = outside.join(sketches, "doc").drop("hub_group")
-    rest = (others.toDF("a", "band", "group_a", "own_a").join(members.toDF("b", "band", "group_b", "own_b"), "band")
-            .filter((F.col("group_a") != F.col("group_b")) & _may_match("own_a", "own_b", percent / 100))
+    members = placed.join(outside.select("band").distinct(), "band", "left_semi")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("band", F.col("doc").alias(name), F.col("group").alias(f"group_{name}")).join(
+            _sketches_of(sketches, name), name)
+    rest = (side(outside, "a").join(side(members, "b"), "band")
+            .filter((F.col("group_a") != F.col("group_b")) & _may_match(percent / 100))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     more = cut_lineage(_confirmed(rest, sets, percent))
     if not more.isEmpty():
