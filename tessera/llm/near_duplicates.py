@@ -25,7 +25,8 @@ from tessera.session import cut_lineage
 BANDS, ROWS = 25, 5
 SAMPLES = 1024  # bins of which each gives its smallest shingle hash to the sketch
 SKETCH_WORDS = 32  # 64 bits each
-MARGIN = 0.06  # how far under the limit a sketch's estimate may lie: over three standard errors
+MARGIN = 0.06  # how far under the limit a sketch's estimate may lie: about four standard errors
+SLACK = 8  # differing bits allowed besides, for short texts in which a few shingles share a bin
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -94,6 +95,10 @@ def _sketches_of(sketches: DataFrame, side: str) -> DataFrame:
 def _may_match(limit: float) -> Column:
     """Whether the sketches of a pair's sides leave a similarity of ``limit`` possible.
 
+    A bin that holds shingles of either side has equal samples with a chance
+    that is the similarity; otherwise it adds one sample per side that has any.
+    How many such bins there are follows from both sides' empty bins, so the
+    expected number of differing samples holds for short and long texts alike.
     From the share p of differing bits, the number of samples that differ is
     -n/2 ln(1 - 2p) for n bits; solved for the bits, the test needs no
     logarithm. Each word is a column that is never null: then Spark compiles
@@ -101,8 +106,10 @@ def _may_match(limit: float) -> Column:
     """
     bits, least = 64 * SKETCH_WORDS, limit - MARGIN
     differ = sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
-    both = F.col("samples_a") + F.col("samples_b")
-    return differ <= bits / 2 * (1 - F.exp(both * (-2 / bits * (1 - least) / (1 + least))))
+    empty = (1 - F.col("samples_a") / SAMPLES) * (1 - F.col("samples_b") / SAMPLES)
+    filled = SAMPLES * (1 - F.pow(empty, F.lit(1 / (1 + least))))
+    apart = F.col("samples_a") + F.col("samples_b") - 2 * least * filled
+    return differ <= SLACK + bits / 2 * (1 - F.exp(apart * (-2 / bits)))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -97,6 +97,19 @@ def test_groups_match_all_pairs(docs, texts):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_long_texts_near_the_limit_are_linked(spark):
+    rows = []
+    for n in (3000, 8000, 20_000):
+        for step in (46, 50, 60):  # every step-th word differs
+            words = prose(n, n + step).split()
+            rows += [" ".join(words), " ".join(w if i % step else "new" for i, w in enumerate(words))]
+    for a, b in zip(rows[::2], rows[1::2]):
+        a, b = (set(near_duplicates.shingle_set(t, 5).tolist()) for t in (a, b))
+        assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    out = near_duplicates.near_duplicate_groups(spark.createDataFrame([*enumerate(rows)], "id long, text string"), "id", "text")
+    assert {r.id: r.component_id for r in out.collect()} == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i + 1, i) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(5, 5), (None, 3), (130, 100)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
