@@ -2,9 +2,10 @@
 
 A fixed cut-off for, say, symbols per word is too strict for one source and
 too lax for another. Here every measure of every group is summarised in a
-quantile sketch; sketches merge, so they are built where the rows lie and
-joined up to whole languages. A document fails where it lies far outside its
-group's usual range.
+quantile sketch, built where the rows lie; a language's sketch takes equally
+many values from each of its sources. A document fails where it lies far
+outside its group's usual range. Much junk widens a source's own range, so
+the other sources of the language bound it.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 UPPER = bytes(range(65, 91))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper")
-# Measures, each the share of one count in another, and the value that is never too high.
-MEASURES = {"symbols": ("n_symbols", "word_chars", 0.02), "repeated_lines": ("n_dup_lines", "n_lines", 0.3),
-            "repeated_words": ("n_repeat_words", "n_words", 0.2), "capitals": ("n_upper", "word_chars", 0.3)}
+# Measures, each the share of one count in another, the value that is never too high and the highest limit.
+MEASURES = {"symbols": ("n_symbols", "word_chars", 0.02, 0.25), "repeated_lines": ("n_dup_lines", "n_lines", 0.3, 0.9),
+            "repeated_words": ("n_repeat_words", "n_words", 0.2, 0.9), "capitals": ("n_upper", "word_chars", 0.3, 0.8)}
+RANKS = [(i + 0.5) / 20 for i in range(20)]  # of the values that each source gives to its language's sketch
 
 
 def text_counts(text: str | None) -> tuple[int, ...]:
@@ -63,28 +65,37 @@ def measure_texts(docs: DataFrame, keep: list[str], text: str) -> DataFrame:
 
 
 def adaptive_verdicts(measured: DataFrame, language: str, source: str, spread: float = 3.0,
-                      least_rows: int = 200) -> DataFrame:
+                      least_rows: int = 200, most: float = 2.0) -> DataFrame:
     """Add ``within_range``: false where a measure is far above its language and source's usual values.
 
     The limit is the group's 75% quantile plus ``spread`` times the distance
-    between its 25% and 75% quantiles, and never under the measure's floor in
-    ``MEASURES``. Groups of fewer than ``least_rows`` rows use the merged
-    sketches of their language. Nulls in either column form groups of their
+    between its 25% and 75% quantiles. It is at most ``most`` times the limit
+    that the language's sources give together, each with equal weight, and
+    stays within the measure's bounds in ``MEASURES``. Groups of fewer than
+    ``least_rows`` rows use the sketches of their language. Nulls in either column form groups of their
     own. Rows without words measure 0 everywhere and are within range.
     """
     shares = {m: F.when(F.col(total) > 0, F.col(part) / F.col(total)).otherwise(0.0)
-              for m, (part, total, _) in MEASURES.items()}
+              for m, (part, total, *_) in MEASURES.items()}
     rows = measured.select("*", F.struct(F.col(language).alias("l")).alias("_language"),
                            F.struct(F.col(language).alias("l"), F.col(source).alias("s")).alias("_group"),
                            *[s.alias(f"_{m}") for m, s in shares.items()])
     groups = rows.groupBy("_language", "_group").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.kll_sketch_agg_double(f"_{m}").alias(f"_{m}") for m in MEASURES])
-    whole = groups.groupBy("_language").agg(*[F.kll_merge_agg_double(f"_{m}").alias(f"_{m}_all") for m in MEASURES])
+    ranks = F.array(*map(F.lit, RANKS))
+    even = groups.select("_language", F.explode(F.arrays_zip(
+        *[F.kll_sketch_get_quantile_double(f"_{m}", ranks).alias(m) for m in MEASURES])).alias("_at"))
+    whole = even.groupBy("_language").agg(
+        *[F.kll_sketch_agg_double(F.col("_at").getField(m)).alias(f"_{m}_all") for m in MEASURES])
 
     def limit(m: str):
-        sketch = F.when(F.col("_rows") >= least_rows, F.col(f"_{m}")).otherwise(F.col(f"_{m}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(F.lit(MEASURES[m][2]), high + spread * (high - low)).alias(f"_{m}_limit")
+        def above(sketch):
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            return high + spread * (high - low)
+        floor, ceiling = (F.lit(x) for x in MEASURES[m][2:])
+        usual = F.greatest(floor, above(F.col(f"_{m}_all")))
+        own = F.when(F.col("_rows") >= least_rows, F.least(above(F.col(f"_{m}")), most * usual)).otherwise(usual)
+        return F.greatest(floor, F.least(own, ceiling)).alias(f"_{m}_limit")
     limits = groups.join(whole, "_language").select("_group", *[limit(m) for m in MEASURES])
     within = F.lit(True)
     for m in MEASURES:

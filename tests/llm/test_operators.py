@@ -164,6 +164,20 @@ def test_rules_spare_usual_texts_and_count_repeats(docs):
     assert out[1] and not out[76] and len(out) == docs.count()  # 76 repeats one word
 
 
+def test_rules_hold_where_much_of_a_source_is_junk(spark):
+    # Made-up counts: 40% of the large source, and of the only source of another language, are symbols, capitals or repeats.
+    junk = {"symbols": (30, 0, 0), "lines": (0, 95, 0), "capitals": (0, 0, 90)}
+    for kind, (symbols, lines, capitals) in junk.items():
+        rows = [(lang, source, i % 5 < 2 and source == "hot", 100, 100, *((symbols, lines, 0, 100, capitals)
+                 if i % 5 < 2 and source == "hot" else (0, 0, 0, 100, 3)))
+                for lang, source, n in (("xx", "hot", 3000), ("xx", "a", 300), ("xx", "b", 300), ("xx", "c", 20), ("yy", "hot", 500))
+                for i in range(n)]
+        measured = spark.createDataFrame(rows, "lang string, source string, junk boolean, " + ", ".join(
+            f"{c} long" for c in adaptive_rules.COUNTS))
+        out = adaptive_rules.adaptive_verdicts(measured, "lang", "source")
+        assert out.filter("within_range = junk").count() == 0, kind
+
+
 def test_classifier_separates_held_out_texts(spark):
     rows = [(i, prose(80, i) if i % 3 else prose(60, i) + " $$$ ### !!" * 30, 1 if i % 3 else 0) for i in range(300)]
     df = spark.createDataFrame([*rows, (900, None, None), (901, "", 1)], "id long, text string, label int")
