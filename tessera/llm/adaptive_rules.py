@@ -65,14 +65,15 @@ def measure_texts(docs: DataFrame, keep: list[str], text: str) -> DataFrame:
 
 
 def adaptive_verdicts(measured: DataFrame, language: str, source: str, spread: float = 3.0,
-                      least_rows: int = 200, most: float = 2.0) -> DataFrame:
+                      few: int = 100, many: int = 400, most: float = 2.0) -> DataFrame:
     """Add ``within_range``: false where a measure is far above its language and source's usual values.
 
     The limit is the group's 75% quantile plus ``spread`` times the distance
     between its 25% and 75% quantiles. It is at most ``most`` times the limit
     that the language's sources give together, each with equal weight, and
-    stays within the measure's bounds in ``MEASURES``. Groups of fewer than
-    ``least_rows`` rows use the sketches of their language. Nulls in either column form groups of their
+    stays within the measure's bounds in ``MEASURES``. Groups of up to
+    ``few`` rows use their language's limit, and those of ``many`` or more their
+    own; between, the weight of their own grows with each row. Nulls in either column form groups of their
     own. Rows without words measure 0 everywhere and are within range.
     """
     shares = {m: F.when(F.col(total) > 0, F.col(part) / F.col(total)).otherwise(0.0)
@@ -88,14 +89,16 @@ def adaptive_verdicts(measured: DataFrame, language: str, source: str, spread: f
     whole = even.groupBy("_language").agg(
         *[F.kll_sketch_agg_double(F.col("_at").getField(m)).alias(f"_{m}_all") for m in MEASURES])
 
+    weight = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("_rows") - few) / (many - few)))
+
     def limit(m: str):
         def above(sketch):
             low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
             return high + spread * (high - low)
         floor, ceiling = (F.lit(x) for x in MEASURES[m][2:])
         usual = F.greatest(floor, above(F.col(f"_{m}_all")))
-        own = F.when(F.col("_rows") >= least_rows, F.least(above(F.col(f"_{m}")), most * usual)).otherwise(usual)
-        return F.greatest(floor, F.least(own, ceiling)).alias(f"_{m}_limit")
+        own = F.least(F.greatest(floor, above(F.col(f"_{m}"))), most * usual)
+        return F.greatest(floor, F.least(usual + weight * (own - usual), ceiling)).alias(f"_{m}_limit")
     limits = groups.join(whole, "_language").select("_group", *[limit(m) for m in MEASURES])
     within = F.lit(True)
     for m in MEASURES:

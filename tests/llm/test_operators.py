@@ -178,6 +178,15 @@ def test_rules_hold_where_much_of_a_source_is_junk(spark):
         assert out.filter("within_range = junk").count() == 0, kind
 
 
+def test_one_more_row_hardly_moves_the_rules(spark):
+    rows = [(lang, source, 100, 1000, i % 40 if source == "odd" else 0, 0, 0, 100, 0)
+            for lang, n in (("a", 199), ("b", 200), ("c", 1000)) for source, m in (("odd", n), *((f"s{k}", 200) for k in range(5))) for i in range(m)]
+    measured = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{c} long" for c in adaptive_rules.COUNTS))
+    out = adaptive_rules.adaptive_verdicts(measured, "lang", "source").filter("source = 'odd' and not within_range")
+    failed = {r.lang: r["count"] for r in out.groupBy("lang").count().collect()}
+    assert 0 < failed["a"] and abs(failed["a"] - failed.get("b", 0)) <= 1 and "c" not in failed
+
+
 def test_classifier_separates_held_out_texts(spark):
     rows = [(i, prose(80, i) if i % 3 else prose(60, i) + " $$$ ### !!" * 30, 1 if i % 3 else 0) for i in range(300)]
     df = spark.createDataFrame([*rows, (900, None, None), (901, "", 1)], "id long, text string, label int")
