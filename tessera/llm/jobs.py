@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import adaptive_rules, decontamination, language_model, line_dedup, mixing, near_duplicates, quality_model, repeats, sharding, token_store
+from tessera.llm import (adaptive_rules, centroids, decontamination, language_model, license_scan, line_dedup, mixing,
+                         near_duplicates, quality_model, repeats, sharding, source_audit, token_store)
 from tessera.session import checkpoint_path, cut_lineage
 from tessera.sources.tables import table_path
 
@@ -127,3 +128,29 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that also start earlier, as a SHA-256."""
     cut = repeats.remove_repeats(read(spark, data_dir, "documents"), "doc_id", "text", least=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, by phrases and by whole notices.
+
+    ``score`` is the largest share of a notice found in the document, and 1 where a phrase stands.
+    """
+    found = license_scan.scan_licenses(read(spark, data_dir, "documents"), ["doc_id"], "text")
+    joined = [F.array_join(F.array_sort(F.array_distinct(labels)), ",") for labels in (
+        F.col("phrases.label"), F.concat("phrases.label", "notices.label"))]
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"), joined[0].alias("base_labels"), joined[1].alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's use of words lies from the other sources of its language, and its most typical terms."""
+    return source_audit.audit_sources(read(spark, data_dir, "documents"), "lang", "source", "text")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, with distances and each final centroid's SHA-256."""
+    found = centroids.cluster_vectors(read(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256).alias("centroid_sha256"))
