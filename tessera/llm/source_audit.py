@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,6 +26,7 @@ IN_TERM = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 LETTER = 8  # bytes compared at a time
 LEFT_BYTES = np.array([2**64 - 2**(8 * (LETTER - n)) for n in range(LETTER + 1)], np.uint64)  # masks for the first n
+SLICE_BYTES = 6_000_000  # of text sorted at once, unless one text is longer
 ROWS_IN_BLOCK = 100_000  # term counts that one task compares between sources, about
 CELLS = 2_000_000  # of a matrix of terms and sources held at once
 
@@ -76,13 +78,23 @@ def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
         None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[places])]).cast(pa.string())
 
 
+def _sortable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``SLICE_BYTES`` of the last column, which bounds the pointers in memory."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy(), dtype=np.int64)
+        cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1] + 1, SLICE_BYTES)), len(ends)))
+        for low, high in zip(np.append(0, cuts), cuts):
+            if low < high:
+                yield batch.slice(low, high - low)
+
+
 def count_terms(docs: DataFrame, language: str, source: str, text: str) -> DataFrame:
     """``lang``, ``source``, ``term``, its occurrences ``n`` and documents ``n_docs`` in each source.
 
     Each source also has a row for the term '', with ``n`` 0, so that sources without terms are there too.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sortable(batches):
             texts = batch.column(2).cast(pa.large_string())
             names = pa.StructArray.from_arrays([batch.column(0), batch.column(1)], ["lang", "source"])
             languages, sources = (names.field(i).dictionary_encode() for i in (0, 1))

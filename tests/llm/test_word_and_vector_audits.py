@@ -112,6 +112,7 @@ def audit(rows, least_docs, top=50):
 def test_audit_equals_counting(docs, rows, blocks, monkeypatch):
     monkeypatch.setattr(source_audit, "ROWS_IN_BLOCK", blocks)
     monkeypatch.setattr(source_audit, "CELLS", 50)
+    monkeypatch.setattr(source_audit, "SLICE_BYTES", 10 * blocks)
     found = source_audit.audit_sources(docs, "lang", "source", "text", top=7, least_docs=4).collect()
     assert len(found) == len(set(found))
     assert {tuple(r) for r in found} == audit(rows, 4, 7)
