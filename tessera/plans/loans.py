@@ -7,6 +7,7 @@ one row per loan with ``label_text`` and an integer ``label``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from tessera.operators import encoding as enc
 from tessera.operators import metrics as M
 from tessera.operators import splits
+from tessera.session import checkpoint_path
 from tessera.sources import ingest
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_csv, read_table, write_csv
 
 KEY = "loan_id"
 TARGET = "loan_status"
@@ -43,6 +45,13 @@ def loan_feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(roles, "column_name string, data_type string, role string")
 
 
+def loan_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan applications as written to CSV files and read back, for exchange with tools that take only CSV."""
+    loans, path = raw_loans(spark, data_dir), checkpoint_path(spark, f"loans-csv-{uuid.uuid4().hex}")
+    write_csv(loans, path)
+    return read_csv(spark, path, loans.schema)
+
+
 def clean_loans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, int]]:
     cleaned, codes = ingest.clean_loan_applications(raw_loans(spark, data_dir))
     return cleaned.clean, codes

@@ -18,7 +18,7 @@ from tessera.operators.windows import (
     EMA_SPANS, LAGS, PCT_PERIODS, ROLL_WINDOWS, WINDOW_FEATURES, ema_columns, lag_columns, lag_names,
     pct_change_columns, rolling_columns, series_window, window_feature_columns)
 from tessera.sources import ingest
-from tessera.sources.tables import read_table
+from tessera.sources.tables import kept_table, read_table
 
 SERIES = ["store_id", "dept_id"]
 SALES_KEY = ["store_id", "dept_id", "week_date"]
@@ -208,6 +208,15 @@ def future_week_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.future_week_dates(clean_sales(spark, data_dir), SERIES, "week_date", horizon=12)
 
 
+def series_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales sorted by series, written once for each state of the raw table.
+
+    A filter on store and department reads only the row groups that hold the series.
+    """
+    return kept_table(spark, data_dir, "sales-by-series", ["weekly_sales"],
+                      lambda: clean_sales(spark, data_dir).orderBy(*SALES_KEY))
+
+
 def regularized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.regularize_weekly(clean_sales(spark, data_dir), SERIES, "week_date", TARGET)
 
@@ -226,9 +235,15 @@ def interpolate_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return interpolated_sales(spark, data_dir)
 
 
-def seasonal_decomposition(spark: SparkSession, data_dir: str, period: int = 52) -> DataFrame:
+def decompose_sales(clean: DataFrame, period: int = 52) -> DataFrame:
+    """Trend, yearly seasonal and residual parts of the clean series after filling their gaps."""
+    grid = ts.regularize_weekly(clean, SERIES, "week_date", TARGET)
+    return ts.seasonal_decompose(ts.interpolate_linear(grid, SERIES, "week_date", TARGET), SERIES, "week_date", TARGET, period)
+
+
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, yearly seasonal and residual parts of every interpolated weekly series."""
-    return ts.seasonal_decompose(interpolated_sales(spark, data_dir), SERIES, "week_date", TARGET, period)
+    return decompose_sales(clean_sales(spark, data_dir))
 
 
 def time_series_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -27,9 +27,9 @@ YEAR_DAYS = 364
 METHODS = ("drift", "seasonal_naive", "trend_season")
 
 
-def observed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_rows(clean: DataFrame) -> DataFrame:
     """Rows with sales of all series long enough to select a method, with ``day`` and position ``_pos`` of ``_n``."""
-    rows = sales.clean_sales(spark, data_dir).where(F.col(TARGET).isNotNull()).select(*SERIES, "week_date", TARGET)
+    rows = clean.where(F.col(TARGET).isNotNull()).select(*SERIES, "week_date", TARGET)
     return (ts.with_position(rows, SERIES, "week_date").where(F.col("_n") >= MIN_ROWS)
             .withColumn("day", F.datediff("week_date", F.lit("1970-01-01")).cast("double")))
 
@@ -80,15 +80,46 @@ def select_methods(rows: DataFrame) -> DataFrame:
 
 def statistical_method_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the three methods on every series' past, and the one selected."""
-    return select_methods(observed_rows(spark, data_dir))
+    return select_methods(observed_rows(sales.clean_sales(spark, data_dir)))
 
 
-def statistical_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve weeks of sales per series by its selected method, trained on all its rows."""
-    rows = observed_rows(spark, data_dir)
+def forecast_sales(clean: DataFrame) -> DataFrame:
+    """Twelve weeks per clean series by the method that did best on its past, trained on all its rows."""
+    rows = observed_rows(clean)
     chosen = select_methods(rows).where("selected").select(*SERIES, "method")
-    weeks = sales.future_week_dates(spark, data_dir).select(
+    weeks = ts.future_week_dates(clean, SERIES, "week_date").select(
         *SERIES, "horizon", "week_date", F.datediff("week_date", F.lit("1970-01-01")).cast("double").alias("day"))
     value = F.coalesce(*[F.when(F.col("method") == m, F.col(m)) for m in METHODS])
     return forecasts(rows, weeks, SERIES).join(chosen, SERIES).select(
         *SERIES, "horizon", "week_date", "method", value.alias("forecast"))
+
+
+def statistical_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve weeks of sales per series by its selected method, trained on all its rows."""
+    return forecast_sales(sales.clean_sales(spark, data_dir))
+
+
+def timeline(clean: DataFrame) -> DataFrame:
+    """The history of each clean series with its trend, season and remainder, then its forecast, told apart by ``kind``.
+
+    A series too short to forecast has history only.
+    """
+    parts = ("trend", "seasonal", "resid")
+    history = sales.decompose_sales(clean).select(
+        *SERIES, "week_date", F.lit("history").alias("kind"), F.col("observed").alias("value"), *parts)
+    ahead = forecast_sales(clean).select(*SERIES, "week_date", F.lit("forecast").alias("kind"), F.col("forecast").alias("value"),
+                                         *[F.lit(None).cast("double").alias(p) for p in parts])
+    return history.unionByName(ahead)
+
+
+def chosen_series_timeline(spark: SparkSession, data_dir: str, store_id: int | None = None,
+                           dept_id: int | None = None) -> DataFrame:
+    """One series' decomposed history and forecast; without a store or department, those of the longest series.
+
+    Only this series is read from the table of clean sales sorted by series. An unknown series gives no rows.
+    """
+    table = sales.series_table(spark, data_dir)
+    if store_id is None or dept_id is None:
+        longest = ts.longest_series(ts.series_sizes(table, SERIES, "week_date"), SERIES).first()
+        store_id, dept_id = (longest.store_id, longest.dept_id) if longest else (None, None)
+    return timeline(table.where((F.col("store_id") == F.lit(store_id)) & (F.col("dept_id") == F.lit(dept_id))))

@@ -7,9 +7,16 @@ columns and push filters down by themselves; nothing here reads eagerly.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import checkpoint_path
+
 WEEKLY_SALES_SCHEMA = T.StructType([
     T.StructField("store_id", T.LongType()),
     T.StructField("dept_id", T.IntegerType()),
@@ -102,32 +109,52 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_values: tuple[str, ...] = ("", "NA", "NaN", "nan", "null"),
-             trim_header: bool = True) -> DataFrame:
-    """Read a headed CSV file, with a schema or inferred types.
+def files_state(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
+    """A checksum of the names, sizes and times of the files behind ``tables``; it changes when they do."""
+    sums = []
+    for table in tables:
+        files = spark.read.parquet(table_path(data_dir, table)).select(F.xxhash64(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")).distinct()
+        sums.append(files.select(F.sum(F.col("file").cast("decimal(20,0)"))).first()[0])
+    return hashlib.sha256(repr((data_dir, sums)).encode()).hexdigest()[:16]
+
+
+def kept_table(spark: SparkSession, data_dir: str, name: str, tables: Iterable[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """What ``build`` returns, written to the shared checkpoint folder once for each state of ``tables`` and read from there."""
+    path = checkpoint_path(spark, f"{name}-{files_state(spark, data_dir, tables)}")
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        build().write.parquet(path)
+        return spark.read.parquet(path)
+
+
+# Text as other CSV tools write and read it: fields in double quotes where needed, quotes inside doubled, missing
+# values as NA. With a fixed line separator, line breaks inside fields stay as they are.
+CSV_FORMAT = {"header": True, "nullValue": "NA", "quote": '"', "escape": '"', "lineSep": "\n",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+              "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+ROWS_IN_CSV_FILE = 1_000_000
 
-    Common missing-value tokens become nulls and header names lose surrounding
-    white space, so a column written as ``" loan_status"`` is ``loan_status``.
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read headed CSV files with a declared schema; ``NA`` and empty fields are null in every column.
+
+    Text keeps its spaces, quotes and line breaks. As a line break may lie inside
+    a field, each file is read by one task. A field that doesn't fit its type fails the read.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    for token in null_values:
-        if token:
-            df = df.replace(token, None, subset=[f.name for f in df.schema if isinstance(f.dataType, T.StringType)])
-    if trim_header:
-        df = df.toDF(*[c.strip() for c in df.columns])
-    return df
-
-
-def write_csv(df: DataFrame, path: str, order_by: list[str]) -> None:
-    """Write ``df`` as headed CSV part files, range-sorted by ``order_by``.
-
-    The global sort is a range-partitioned shuffle, so part files are in key
-    order and no single task holds the whole output.
+    read = spark.read.options(**CSV_FORMAT, multiLine=True, mode="FAILFAST", emptyValue="NA").schema(schema).csv(path)
+    return read.select(*[F.when(F.col(f"`{f.name}`") != "NA", F.col(f"`{f.name}`")).alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in read.schema])
+
+
+def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
+    """Write ``df`` to a new folder of headed CSV files that ``read_csv`` reads back unchanged.
+
+    Nulls are written as ``NA``; so is empty text, which therefore comes back
+    as null. With ``order_by``, rows are in that order within files and
+    from file to file; the sort is a range-partitioned shuffle, so no task holds the
+    whole output. Files have a bounded number of rows.
     """
-    df.orderBy(*order_by).write.mode("overwrite").option("header", True).csv(path)
+    rows = df.orderBy(*order_by) if order_by else df
+    rows.write.options(**CSV_FORMAT, emptyValue="NA", maxRecordsPerFile=ROWS_IN_CSV_FILE).csv(path)

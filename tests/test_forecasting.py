@@ -5,7 +5,7 @@ import pytest
 
 from tessera.operators.metrics import roc_auc, roc_curve
 from tessera.operators.windows import series_window, window_feature_columns
-from tessera.plans import loans
+from tessera.plans import loans, sales
 from tessera.plans import statistical_forecasts as sf
 
 
@@ -32,7 +32,7 @@ def plain_forecast(method, train, day):
 
 
 def test_methods_match_plain_versions(spark, sf_small):
-    rows = sf.observed_rows(spark, sf_small).orderBy("day").collect()
+    rows = sf.observed_rows(sales.clean_sales(spark, sf_small)).orderBy("day").collect()
     series = {}
     for r in rows:
         series.setdefault((r.store_id, r.dept_id), []).append((r.day, r.weekly_sales))

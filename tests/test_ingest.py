@@ -1,4 +1,4 @@
-from tessera.sources import ingest
+from tessera.sources import ingest, tables
 from tests.helpers import assert_matches_sql
 
 
@@ -50,3 +50,23 @@ def test_quarantine_reasons(spark):
     assert len(clean) == 1 and clean[0]["weekly_sales"] == 12.0
     reasons = sorted(r["reason"] for r in cleaned.quarantine.collect())
     assert reasons == ["null dept_id", "null week_date", "week_date is not a Friday"]
+
+
+def test_csv_keeps_text_numbers_and_nulls(spark, tmp_path):
+    import datetime as dt
+    # Made-up values that CSV readers are known to change.
+    texts = [" lead", "trail ", "  ", "a,b", 'say "hi"', '"', '""', "'", "two\nlines", "cr\rhere", "crlf\r\nend\r\n", "\n", "\r",
+             "back\\slash", "\\", '\\"', "tab\t", "#note", "null", "NaN", "na", "NA ", "Ünï 日本 😀", ",", "x" * 70_000, "\ufeffbom", "a b"]
+    time = dt.datetime(2023, 5, 6, 7, 8, 9, 123456)
+    rows = [(i, t, float(i) / 7, i % 3, time, t, i % 2 == 0, dt.date(1999, 12, i % 28 + 1)) for i, t in enumerate(texts)]
+    rows += [(100, None, None, None, None, None, None, None), (101, "end", 5e-324, -2**31, time, None, None, None),
+             (102, None, 1.7976931348623157e308, 2**31 - 1, time, "x", None, None), (102, None, float("inf"), 0, time, "x", None, None)]
+    schema = "`id` long, `a b` string, x double, n int, t timestamp_ntz, z string, b boolean, d date"
+    df = spark.createDataFrame(rows, schema).repartition(3)
+    tables.write_csv(df, str(tmp_path / "csv"))
+    assert sorted(map(repr, tables.read_csv(spark, str(tmp_path / "csv"), df.schema).collect())) == sorted(map(repr, df.collect()))
+    tables.write_csv(spark.createDataFrame([(1, "NA"), (2, "")], "id int, s string"), str(tmp_path / "gone"), ["id"])
+    assert [r.s for r in tables.read_csv(spark, str(tmp_path / "gone"), "id int, s string").collect()] == [None, None]
+    (tmp_path / "other.csv").write_text('id,x,s\n1,NA,"NA"\n2,, a\n3,1.5,""\n')
+    assert [tuple(r) for r in tables.read_csv(spark, str(tmp_path / "other.csv"), "id int, x double, s string").collect()] == [
+        (1, None, None), (2, None, " a"), (3, 1.5, None)]
