@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Selected positions of each mask. No single position is selected by both.
-MASKS = ((0, 1, 2, 5), (0, 3, 4, 7))
+# Selected positions of each mask. In 6 to 13 consecutive words of which four fifths are equal, wherever the others
+# stand, at least one of the two masks fits somewhere on equal words only.
+MASKS = ((0, 1, 2, 4), (0, 3, 4, 5))
 SEPARATORS = r"[^\p{L}\p{N}]+"
 # Windows of the benchmark that are sent to every task at most (16 bytes each); above, the join shuffles.
 BROADCAST_WINDOWS = 2_000_000
@@ -51,7 +52,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_key: str, doc_text: st
     word in the document, negative when only a later part of it is there;
     ``share`` is the best window's share of equal words.
 
-    Null or empty texts and items of fewer than six words match nothing.
+    Documents with a null key and null or empty texts match nothing, nor do items of fewer than six words.
     Benchmark items with equal words are compared once and all reported.
     Repeated document rows give one result row. Empty tables give an empty
     result.
@@ -64,7 +65,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_key: str, doc_text: st
         "_text_id", F.col("pos").alias("_item_pos"), "seed")
     if marks.count() <= BROADCAST_WINDOWS:
         marks = F.broadcast(marks)
-    texts_of_docs = docs.select(F.col(doc_key).alias("_doc"), F.col(doc_text).alias("_text"))
+    texts_of_docs = docs.select(F.col(doc_key).alias("_doc"), F.col(doc_text).alias("_text")).filter("_doc is not null")
     words = words_of(F.col("_text")).alias("_words")
     hits = (seed_table(texts_of_docs.select("_doc", words), "_doc", "_words", masks).join(marks, "seed")
             .select("_doc", "_text_id", (F.col("pos") - F.col("_item_pos")).alias("_shift")).distinct())

@@ -52,9 +52,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "doc_id", "text", "item_id", "text")
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
-    """Sizes in words, targets and copies of all documents."""
-    sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+def mix_documents(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Sizes in words, targets and copies of all documents, with the columns ``keep``."""
+    sized = cut_lineage(docs.select(*(keep or []), "doc_id", "source", word_count(F.col("text")).alias("size")))
     return mixing.mix_sources(sized, "doc_id", "source", "size")
 
 

@@ -105,5 +105,5 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: str, weights: tupl
         (F.col("_spot") < F.col("_under"))
         | (small_later & (F.col("_later_under").isNull() | (F.col("_spot") < F.col("_later_under")))))
     return (rows.join(plan, "_source")
-            .withColumn("copies", F.col("_whole") + taken.cast("long"))
+            .withColumn("copies", F.least(F.col("_whole") + taken.cast("long"), F.lit(max_repeats)))
             .select(*[F.col(f"`{c}`") for c in docs.columns], "source_size", "target", "copies"))

@@ -9,6 +9,7 @@ sketch, and what may reach the limit is confirmed on the full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,9 @@ from tessera.session import cut_lineage
 BANDS, ROWS = 25, 5
 SAMPLES = 1024  # bins of which each gives its smallest shingle hash to the sketch
 SKETCH_WORDS = 32  # 64 bits each
-MARGIN = 0.06  # how far under the limit a sketch's estimate may lie: about four standard errors
-SLACK = 8  # differing bits allowed besides, for short texts in which a few shingles share a bin
+DEVIATIONS = 4.0  # standard errors that a sketch's estimate may lie under the limit
+BLOCK = 500  # texts of a band that one task compares with as many others
+SLACK = 2  # differing bits allowed besides, for short texts in which a few shingles share a bin
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -89,38 +91,52 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
 
 def _sketches_of(sketches: DataFrame, side: str) -> DataFrame:
     """The sketches as columns of side ``a`` or ``b`` of a pair."""
-    return sketches.toDF(side, f"samples_{side}", *[f"{side}{i}" for i in range(SKETCH_WORDS)])
+    return sketches.toDF(side, f"size_{side}", f"samples_{side}", *[f"{side}{i}" for i in range(SKETCH_WORDS)])
 
 
-def _may_match(limit: float) -> Column:
-    """Whether the sketches of a pair's sides leave a similarity of ``limit`` possible.
+def most_differing(size_a, size_b, samples_a, samples_b, limit: float):
+    """The most bits in which two sketches differ that leave a similarity of ``limit`` possible.
 
+    Plain arithmetic, so that it takes columns and arrays alike.
     A bin that holds shingles of either side has equal samples with a chance
     that is the similarity; otherwise it adds one sample per side that has any.
     How many such bins there are follows from both sides' empty bins, so the
     expected number of differing samples holds for short and long texts alike.
+    Chance enters only where shingles share a bin: the fewer do, the less the
+    estimate may be off.
     From the share p of differing bits, the number of samples that differ is
-    -n/2 ln(1 - 2p) for n bits; solved for the bits, the test needs no
-    logarithm. Each word is a column that is never null: then Spark compiles
-    the test to a few instructions per word, over ten times as fast as on arrays.
+    -n/2 ln(1 - 2p) for n bits; it is solved for the bits here.
+    """
+    bits = 64 * SKETCH_WORDS
+    filled = SAMPLES * (1 - ((1 - samples_a / SAMPLES) * (1 - samples_b / SAMPLES)) ** (1 / (1 + limit)))
+    joint = (size_a + size_b) / (1 + limit)
+    error = (limit * (1 - limit)) ** 0.5 * ((1 / filled - 1 / joint) ** 2) ** 0.25
+    apart = samples_a + samples_b - 2 * (limit - DEVIATIONS * error) * filled
+    return SLACK + bits / 2 * (1 - math.e ** (apart * (-2 / bits)))
+
+
+def _may_match(limit: float) -> Column:
+    """Whether the set sizes and sketches of a pair's sides leave a similarity of ``limit`` possible.
+
+    Each word is a column that is never null: then Spark compiles the test to
+    a few instructions per word, over ten times as fast as on arrays.
     """
-    bits, least = 64 * SKETCH_WORDS, limit - MARGIN
     differ = sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
-    empty = (1 - F.col("samples_a") / SAMPLES) * (1 - F.col("samples_b") / SAMPLES)
-    filled = SAMPLES * (1 - F.pow(empty, F.lit(1 / (1 + least))))
-    apart = F.col("samples_a") + F.col("samples_b") - 2 * least * filled
-    return differ <= SLACK + bits / 2 * (1 - F.exp(apart * (-2 / bits)))
+    sides = [F.col(c) for c in ("size_a", "size_b", "samples_a", "samples_b")]
+    return (F.least(*sides[:2]) >= (limit - 1e-9) * F.greatest(*sides[:2])) & (differ <= most_differing(*sides, limit))
+
+
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs whose full sets have 100 * intersection >= percent * union."""
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        def one(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * common >= percent * (len(x) + len(y) - common)
-        return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([_alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
+                          for x, y in zip(a, b)], dtype=bool)
 
     return (pairs.join(sets.toDF("a", "_set_a"), "a").join(sets.toDF("b", "_set_b"), "b")
             .filter(alike("_set_a", "_set_b")).select("a", "b"))
@@ -134,6 +150,44 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return docs.join(wanted, "doc", "left_semi").mapInArrow(build, "doc long, shingles binary")
 
 
+def links_between_groups(members: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """Links of two texts that join different groups, as few as join the same ones.
+
+    ``members`` share the band at position ``place`` of their ``bands`` and come from the
+    blocks ``low`` and ``high``. Two are compared only if they share no earlier band, and two
+    of one block only where that block stands alone.
+    """
+    docs, groups, sizes, samples = (members[c].to_numpy() for c in ("doc", "group", "n_shingles", "samples"))
+    sketches = np.stack([members[f"word_{i}"].to_numpy() for i in range(SKETCH_WORDS)], axis=1).view(np.uint64)
+    bands = np.array(members["bands"].to_pylist())
+    sets = [np.frombuffer(s, np.uint64) for s in members["shingles"].to_pylist()]
+    own, alone = members["own"].to_numpy(), members["low"][0].as_py() == members["high"][0].as_py()
+    place, limit, links = members["place"][0].as_py(), percent / 100, []
+    for i in range(len(docs) - 1):
+        rest = i + 1 + np.flatnonzero((groups[i + 1:] != groups[i]) & (alone | (own[i + 1:] != own[i])))
+        near = np.minimum(sizes[rest], sizes[i]) >= (limit - 1e-9) * np.maximum(sizes[rest], sizes[i])
+        rest = rest[near & ~(bands[rest, :place] == bands[i, :place]).any(axis=1)]
+        differ = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1)
+        for j in rest[differ <= most_differing(sizes[i], sizes[rest], samples[i], samples[rest], limit)]:
+            if groups[i] != groups[j] and _alike(sets[i], sets[j], percent):
+                links.append((int(docs[i]), int(docs[j])))
+                groups = np.where(groups == groups[j], groups[i], groups)
+    return links
+
+
+def _remaining_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups among the ``members`` of each band, compared in blocks of a bounded size."""
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    own = members.withColumn("own", F.pmod(F.xxhash64("doc"), blocks).cast("int"))
+    dealt = own.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "*", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).drop("other", "members")
+
+    def compare(block: pa.Table) -> pa.Table:
+        links = links_between_groups(block, percent)
+        return pa.table([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+    return dealt.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str, text: str, size: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key reachable over links, for each row.
 
@@ -144,8 +198,9 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str, size: int = 5, p
 
     Within a band, all texts are first compared with the one that shares bands
     with the most others, usually the original of a group of edited copies.
-    Only texts that this leaves in different groups are then compared with
-    each other, so a large group costs about one comparison per text and band.
+    Where this leaves a band's texts in different groups, blocks of them are
+    compared within tasks, which give back only links that join two groups: no
+    table holds all pairs of a group.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     signed = cut_lineage(_signatures(texts, size))
@@ -153,13 +208,13 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str, size: int = 5, p
     classes = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc").alias("class"))
     first = signed.join(classes.withColumnRenamed("class", "doc"), [*same, "doc"], "left_semi").dropDuplicates(["doc"])
 
-    banded = first.select("doc", F.explode("bands").alias("band"))
+    banded = first.select("doc", F.posexplode("bands").alias("place", "band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     banded = cut_lineage(banded.join(shared, "band"))
     reach = banded.groupBy("doc").agg(F.sum("members").alias("reach"))
     hubs = banded.join(reach, "doc").groupBy("band").agg(F.max(F.struct("reach", -F.col("doc"))).alias("hub"))
     words = [F.coalesce(F.col("sketch")[i], F.lit(0)).alias(f"word_{i}") for i in range(SKETCH_WORDS)]
-    sketches = cut_lineage(first.join(reach, "doc", "left_semi").select("doc", F.coalesce("samples", F.lit(0)).alias("samples"), *words))
+    sketches = cut_lineage(first.join(reach, "doc", "left_semi").select("doc", *[F.coalesce(c, F.lit(1)).alias(c) for c in ("n_shingles", "samples")], *words))
     sets = cut_lineage(_shingle_sets(texts, sketches.select("doc"), size))
 
     def with_sketches(pairs: DataFrame) -> DataFrame:
@@ -171,19 +226,13 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str, size: int = 5, p
     links = cut_lineage(_confirmed(with_sketches(to_hub), sets, percent))
 
     groups = connected_components(links).toDF("doc", "group")
-    placed = (banded.select("band", "doc").join(groups, "doc", "left")
+    placed = (banded.join(groups, "doc", "left")
               .withColumn("group", F.coalesce("group", "doc")))
     of_hub = hubs.toDF("band", "doc").join(groups, "doc", "left").select("band", F.coalesce("group", "doc").alias("hub_group"))
-    outside = placed.join(of_hub, "band").filter("group != hub_group")
-    members = placed.join(outside.select("band").distinct(), "band", "left_semi")
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("band", F.col("doc").alias(name), F.col("group").alias(f"group_{name}")).join(
-            _sketches_of(sketches, name), name)
-    rest = (side(outside, "a").join(side(members, "b"), "band")
-            .filter((F.col("group_a") != F.col("group_b")) & _may_match(percent / 100))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = cut_lineage(_confirmed(rest, sets, percent))
+    split = placed.join(of_hub, "band").filter("group != hub_group").select("band").distinct()
+    members = (placed.join(split, "band", "left_semi").join(first.select("doc", "bands"), "doc")
+               .join(sketches, "doc").join(sets, "doc"))
+    more = cut_lineage(_remaining_links(members, percent))
     if not more.isEmpty():
         groups = connected_components(links.union(more)).toDF("doc", "group")
     groups = groups.withColumnRenamed("doc", "class")

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -128,6 +129,47 @@ def test_leaks_survive_replaced_words(spark):
     assert found == {(1, 1): 40, (1, 2): 40, (2, 1): 15, (2, 2): 15, (6, 1): -12, (6, 2): -12}
 
 
+def test_every_allowed_replacement_leaves_a_hit(spark):
+    """Items of 6 to 13 words against texts with every set of up to a fifth of their words replaced."""
+    items, rows = {n: WORDS[20 * n:20 * n + n] for n in range(6, 14)}, []
+    for n, words in items.items():
+        for count in (n // 5, n // 5 + 1):
+            rows += [(n, count, " ".join(["x1", *("zz" if i in gone else w for i, w in enumerate(words)), "x2"]))
+                     for gone in combinations(range(n), count)]
+    docs = spark.createDataFrame([(i, t) for i, (*_, t) in enumerate(rows)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark, "doc_id", "text", "item_id", "text").collect()}
+    assert found == {(i, n) for i, (n, count, _) in enumerate(rows) if count == n // 5}
+
+
+def test_texts_without_words_are_not_taken_more_often(spark):
+    df = spark.createDataFrame([(i, "a" if i < 40 else "b", i % 4 * (1 if i < 40 else 300)) for i in range(80)],
+                               "id long, source string, size long")
+    assert mixing.mix_sources(df, "id", "source", "size").agg(F.max("copies")).first()[0] == 2
+
+
+def test_large_group_near_the_limit(spark):
+    """Copies of one text with some words replaced, links among which are found by comparing all pairs."""
+    words, rng = prose(150, 77).split(), np.random.default_rng(8)
+    texts = [" ".join("".join(rng.choice(list("xyz"), 9)) if rng.random() < share else w for w in words)
+             for share in rng.uniform(0.02, 0.09, 700)]
+    sets = [set(near_duplicates.shingle_set(t, 2).tolist()) for t in texts]
+    parent = list(range(len(texts)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                low, high = sorted((root(i), root(j)))
+                parent[high] = low
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(df, "doc_id", "text", size=2).collect()}
+    assert found == {i: root(i) for i in range(len(texts))} and len(set(found.values())) > 5
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, None if i % 7 == 0 else f"s{i % 4}", 5 + i % 90) for i in range(3000)] + [(9999, "tiny", 10), (9998, "none", 0)]
     docs = spark.createDataFrame(rows, "id long, source string, size long")
