@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.encoding import medians_and_missing
 from tessera.sources.tables import read_table
 
 SALES_KEY = ["store_id", "dept_id", "week_date"]
@@ -116,12 +117,8 @@ def parse_covariate_date(col: Column) -> Column:
 
 
 def column_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    """Exact median of each column's non-null values, in one aggregate.
-
-    The median of an even count is the mean of the two middle values.
-    """
-    row = df.agg(*[F.median(c).alias(c) for c in columns]).first()
-    return {c: (None if row[c] is None else float(row[c])) for c in columns}
+    """Exact median of each column's non-null values; for an even count, the mean of the two middle ones."""
+    return {r["column_name"]: r["median"] for r in medians_and_missing(df, columns).collect()}
 
 
 def fill_values(df: DataFrame, values: dict[str, float | None]) -> DataFrame:

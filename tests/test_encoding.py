@@ -1,0 +1,23 @@
+import math
+
+import numpy as np
+import pytest
+
+from tessera.operators.encoding import medians_and_missing, modes_and_missing
+
+
+def test_medians_and_modes_equal_plain_ones(spark):
+    rng = np.random.default_rng(1)
+    columns = {"wide": rng.normal(0, 1, 400) * 10.0 ** rng.integers(-8, 9, 400), "ties": rng.integers(-2, 3, 400).astype(float),
+               "same": np.full(400, 7.5), "tiny": 1 + rng.random(400) * 1e-9, "none": np.full(400, np.nan), "gap": np.repeat([1.0, 2.0], 200)}
+    rows = [tuple(None if math.isnan(x) or (i + k) % 11 == 0 else float(x) for k, x in enumerate(r)) for i, r in enumerate(zip(*columns.values()))]
+    for part in (rows, rows[:7], rows[:8], rows[:1], []):
+        df = spark.createDataFrame(part, ", ".join(f"{c} double" for c in columns)).repartition(3)
+        medians = {r.column_name: r for r in medians_and_missing(df, list(columns)).collect()}
+        modes = {r.column_name: r for r in modes_and_missing(df, list(columns)).collect()}
+        for i, name in enumerate(columns):
+            known = [r[i] for r in part if r[i] is not None]
+            assert medians[name].median == (pytest.approx(np.median(known), rel=1e-15) if known else None), name
+            assert medians[name].n_missing == modes[name].n_missing == len(part) - len(known)
+            most = max(map(known.count, known), default=0)
+            assert modes[name].mode is None if not known else known.count(float(modes[name].mode)) == most
