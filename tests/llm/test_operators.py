@@ -253,11 +253,29 @@ def test_language_model_counts_and_beats_frequency(docs, texts):
         assert r.score < 0
 
 
-def test_class_probabilities_sum_to_one():
-    counts = np.zeros((language_model.CLASSES,) * 2)
-    counts[3, 4], counts[4, 3] = 900, 900
-    after = language_model.fit_pairs(counts)
-    assert np.allclose(after.sum(axis=1), 1) and after[3, 4] > 0.8
+def test_language_model_learns_order_and_is_normalised():
+    # Symbol 0 is followed by 1, 1 by 2 and so on in turn; frequency alone gives each 1 in 30.
+    model = language_model.LogBilinear(np.full(30, 1000))
+    start = np.full(language_model.BEFORE, 30)
+    line = np.concatenate([start, np.arange(30_000) % 30])
+    language_model.Trainer(model, np.full(len(model.flat), 1e-6, np.float32)).learn(line)
+    assert np.exp(model.log_chances(line)[1:].mean()) > 0.5
+    after = [np.exp(model.log_chances(np.concatenate([start, [3, 4, 5, 6, s]]))[-1]) for s in range(30)]
+    assert sum(after) == pytest.approx(1, abs=1e-4) and np.argmax(after) == 7
+
+
+def test_words_with_own_vectors_grow_with_the_corpus(spark):
+    found = []
+    for n in (50, 5000):
+        texts = spark.createDataFrame([(prose(60, i),) for i in range(n)], "text string")
+        counts = language_model.word_counts(texts)
+        endings = np.zeros(language_model.ENDINGS + 1, np.int64)
+        for r in counts.groupBy("ending").sum("count").collect():
+            endings[r[0]] = r[1]
+        vocabulary = language_model.learn_vocabulary(counts, endings)
+        assert vocabulary.sizes.sum() == endings.sum() == n * 61
+        found.append(int(vocabulary.alone.sum()))
+    assert found[0] < found[1] == len(set(WORDS)) + 1
 
 
 def test_empty_tables(spark, docs, tmp_path):
