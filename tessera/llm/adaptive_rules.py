@@ -3,8 +3,8 @@
 A fixed cut-off for, say, symbols per word is too strict for one source and
 too lax for another. Here every measure of every group is summarised in a
 quantile sketch, built where the rows lie; a language's sketch takes equally
-many values from each of its sources. A document fails where it lies far
-outside its group's usual range. Much junk widens a source's own range, so
+many values from each of its sources. A document fails where it has enough
+text to show that it lies far outside its group's usual range. Much junk widens a source's own range, so
 the other sources of the language bound it.
 """
 
@@ -21,9 +21,10 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 UPPER = bytes(range(65, 91))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper")
-# Measures, each the share of one count in another, the value that is never too high and the highest limit.
-MEASURES = {"symbols": ("n_symbols", "word_chars", 0.02, 0.25), "repeated_lines": ("n_dup_lines", "n_lines", 0.3, 0.9),
-            "repeated_words": ("n_repeat_words", "n_words", 0.2, 0.9), "capitals": ("n_upper", "word_chars", 0.3, 0.8)}
+# Measures, each the share of one count in another, how many of these come together at least, and a share that is
+# junk in any source. Words repeat in two windows of three at least.
+MEASURES = {"symbols": ("n_symbols", "word_chars", 1, 0.25), "repeated_lines": ("n_dup_lines", "n_lines", 1, 0.9),
+            "repeated_words": ("n_repeat_words", "n_words", 6, 0.9), "capitals": ("n_upper", "word_chars", 1, 0.8)}
 RANKS = [(i + 0.5) / 20 for i in range(20)]  # of the values that each source gives to its language's sketch
 
 
@@ -65,13 +66,15 @@ def measure_texts(docs: DataFrame, keep: list[str], text: str) -> DataFrame:
 
 
 def adaptive_verdicts(measured: DataFrame, language: str, source: str, spread: float = 3.0,
-                      few: int = 100, many: int = 400, most: float = 2.0) -> DataFrame:
+                      few: int = 100, many: int = 400, most: float = 2.0, slack: float = 0.05, doubt: float = 3.0) -> DataFrame:
     """Add ``within_range``: false where a measure is far above its language and source's usual values.
 
     The limit is the group's 75% quantile plus ``spread`` times the distance
-    between its 25% and 75% quantiles. It is at most ``most`` times the limit
-    that the language's sources give together, each with equal weight, and
-    stays within the measure's bounds in ``MEASURES``. Groups of up to
+    between its 25% and 75% quantiles and ``slack``. It is at most ``most`` times
+    the limit that the language's sources give together, each with equal weight.
+    A share in a short text says little, so it is the lower end of the share's
+    confidence interval, ``doubt`` standard errors wide on each side, that must
+    not pass the limit. Shares above the last value in ``MEASURES`` always fail. Groups of up to
     ``few`` rows use their language's limit, and those of ``many`` or more their
     own; between, the weight of their own grows with each row. Nulls in either column form groups of their
     own. Rows without words measure 0 everywhere and are within range.
@@ -94,13 +97,17 @@ def adaptive_verdicts(measured: DataFrame, language: str, source: str, spread: f
     def limit(m: str):
         def above(sketch):
             low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-            return high + spread * (high - low)
-        floor, ceiling = (F.lit(x) for x in MEASURES[m][2:])
-        usual = F.greatest(floor, above(F.col(f"_{m}_all")))
-        own = F.least(F.greatest(floor, above(F.col(f"_{m}"))), most * usual)
-        return F.greatest(floor, F.least(usual + weight * (own - usual), ceiling)).alias(f"_{m}_limit")
+            return high + spread * (high - low) + slack
+        usual = above(F.col(f"_{m}_all"))
+        own = F.least(above(F.col(f"_{m}")), most * usual)
+        return (usual + weight * (own - usual)).alias(f"_{m}_limit")
+
+    def at_least(m: str):
+        """The lower end of Wilson's interval for the share."""
+        share, n, z = F.col(f"_{m}"), F.greatest(F.col(MEASURES[m][1]), F.lit(1)) / MEASURES[m][2], doubt
+        return (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
     limits = groups.join(whole, "_language").select("_group", *[limit(m) for m in MEASURES])
     within = F.lit(True)
     for m in MEASURES:
-        within = within & (F.col(f"_{m}") <= F.col(f"_{m}_limit"))
+        within = within & (at_least(m) <= F.col(f"_{m}_limit")) & (F.col(f"_{m}") <= MEASURES[m][3])
     return rows.join(limits, "_group").select(*[F.col(f"`{c}`") for c in measured.columns], within.alias("within_range"))

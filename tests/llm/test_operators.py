@@ -221,7 +221,7 @@ def test_rules_hold_where_much_of_a_source_is_junk(spark):
 
 
 def test_one_more_row_hardly_moves_the_rules(spark):
-    rows = [(lang, source, 100, 1000, i % 40 if source == "odd" else 0, 0, 0, 100, 0)
+    rows = [(lang, source, 100, 1000, i % 40 * 3 if source == "odd" else 0, 0, 0, 100, 0)
             for lang, n in (("a", 199), ("b", 200), ("c", 1000)) for source, m in (("odd", n), *((f"s{k}", 200) for k in range(5))) for i in range(m)]
     measured = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{c} long" for c in adaptive_rules.COUNTS))
     out = adaptive_rules.adaptive_verdicts(measured, "lang", "source").filter("source = 'odd' and not within_range")
@@ -229,6 +229,15 @@ def test_one_more_row_hardly_moves_the_rules(spark):
     assert 0 < failed["a"] and abs(failed["a"] - failed.get("b", 0)) <= 1 and "c" not in failed
 
 
+def test_rules_judge_by_what_is_usual_in_a_source(spark):
+    # Made-up counts: 6% to 10% of the characters of source "code" are symbols. One text of each source has 13%.
+    rows = [(source, i == 0, 100, 1000, 130 if i == 0 else (60 + i % 40) * (source == "code"), 0, 0, 100, 0)
+            for source in ("code", "news") for i in range(600)]
+    measured = spark.createDataFrame(rows, "source string, odd boolean, " + ", ".join(f"{c} long" for c in adaptive_rules.COUNTS))
+    out = adaptive_rules.adaptive_verdicts(measured.withColumn("lang", F.lit("xx")), "lang", "source")
+    assert [(r.source, r.odd) for r in out.filter("not within_range").collect()] == [("news", True)]
+
+
 def test_classifier_separates_held_out_texts(spark):
     rows = [(i, prose(80, i) if i % 3 else prose(60, i) + " $$$ ### !!" * 30, 1 if i % 3 else 0) for i in range(300)]
     df = spark.createDataFrame([*rows, (900, None, None), (901, "", 1)], "id long, text string, label int")
