@@ -39,7 +39,7 @@ OWN_COUNT = 0.2
 COMMON_WORDS = 200_000
 END_HASH = 0
 FLUSH_WORDS = 400_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 16 << 20
 BATCH = 4096  # symbols in a training step; the first steps take fewer
 BLOCK = 1 << 16  # floats that are averaged together
 FIRST_SHARE = 8  # one in so many texts trains the common start; the copies go on from there with all others
@@ -214,14 +214,15 @@ class LogBilinear:
         """The natural logarithm of the probability of each symbol of the line that isn't a mark before a text."""
         places = np.flatnonzero(line < len(self.context) - 1)
         out = np.empty(len(places), np.float32)
-        for start in range(0, len(places), 8 * BATCH):
-            at = places[start:start + 8 * BATCH]
+        for start in range(0, len(places), 2 * BATCH):
+            at = places[start:start + 2 * BATCH]
+            order, starts, groups = by_value(line[at] // self.members, self.groups)
+            at = at[order]  # symbols of one group stand together
             hidden, (group, member) = self.contexts(line, at), np.divmod(line[at], self.members)
             part = _log_share(hidden @ self.group_vectors.T + self.group_bias, group)
-            order, starts, values = by_value(group, self.groups)
-            for g, rows in zip(values, np.split(order, starts[1:])):
-                part[rows] += _log_share(hidden[rows] @ self.vectors[g].T + self.bias[g], member[rows])
-            out[start:start + len(at)] = part
+            for g, a, b in zip(groups.tolist(), starts.tolist(), [*starts[1:].tolist(), len(at)]):
+                part[a:b] += _log_share(hidden[a:b] @ self.vectors[g].T + self.bias[g], member[a:b])
+            out[start + order] = part
         return out
 
 
@@ -254,20 +255,23 @@ class Trainer:
     def learn_batch(self, line: np.ndarray, at: np.ndarray) -> None:
         """One step towards the symbols at these places of the line."""
         model, scale = self.model, np.float32(1 / len(at))
-        hidden, (group, member) = model.contexts(line, at), np.divmod(line[at], model.members)
-        error = _noise_error(hidden @ model.group_vectors.T + model.group_bias, model.group_noise, group) * scale
+        order, starts, groups = by_value(line[at] // model.members, model.groups)
+        at = at[order]  # symbols of one group stand together
+        group, member = np.divmod(line[at], model.members)
+        before = [line[at - d] for d in range(1, BEFORE + 1)]
+        vectors = [model.context[b] for b in before]
+        hidden = sum(v * place for v, place in zip(vectors, model.places))
+        error = _noise_error(hidden @ model.group_vectors.T, model.group_bias, model.group_noise, group, scale)
         back = error @ model.group_vectors
         self.step(2, slice(None), error.T @ hidden)
         self.step(3, slice(None), error.sum(axis=0))
-        order, starts, values = by_value(group, model.groups)
-        for g, rows in zip(values, np.split(order, starts[1:])):
-            near = hidden[rows]
-            error = _noise_error(near @ model.vectors[g].T + model.bias[g], model.noise[g], member[rows]) * scale
-            back[rows] += error @ model.vectors[g]
+        for g, start, stop in zip(groups.tolist(), starts.tolist(), [*starts[1:].tolist(), len(at)]):
+            near, own = hidden[start:stop], model.vectors[g]
+            error = _noise_error(near @ own.T, model.bias[g], model.noise[g], member[start:stop], scale)
+            back[start:stop] += error @ own
             self.step(4, g, error.T @ near)
             self.step(5, g, error.sum(axis=0))
-        before = [line[at - d] for d in range(1, BEFORE + 1)]
-        weights = np.stack([np.einsum("ij,ij->j", back, model.context[b]) for b in before])
+        weights = np.stack([np.einsum("ij,ij->j", back, v) for v in vectors])
         spread = np.concatenate([back * place for place in model.places])
         order, starts, values = by_value(np.concatenate(before), len(model.context))
         self.step(0, values, np.add.reduceat(spread[order], starts))
@@ -280,14 +284,20 @@ def _log_share(score: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return real - np.log(np.exp(score, out=score).sum(axis=1))
 
 
-def _noise_error(score: np.ndarray, noise: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The gradient of the noise-contrastive loss by each score, with ``noise`` the log share of each choice."""
+def _noise_error(score: np.ndarray, bias: np.ndarray, noise: np.ndarray, chosen: np.ndarray, scale: np.float32) -> np.ndarray:
+    """The gradient, times ``scale``, of the noise-contrastive loss by each score before its bias; overwrites ``score``.
+
+    ``noise`` has the log share of each choice.
+    """
     noise = noise + np.float32(np.log(NOISE))
-    score = np.exp(np.minimum(noise - score, 60))
+    np.subtract(noise - bias, score, out=score)
+    with np.errstate(over="ignore"):  # an infinite value stands for a certain choice
+        np.exp(score, out=score)
     score += 1
-    real = 1 / score[np.arange(len(score)), chosen]
-    score = np.exp(noise) / score
-    score[np.arange(len(score)), chosen] -= 1 - real
+    rows = np.arange(len(score))
+    real = 1 / score[rows, chosen]
+    np.divide(np.exp(noise) * scale, score, out=score)
+    score[rows, chosen] -= (1 - real) * scale
     return score
 
 
