@@ -53,6 +53,7 @@ def test_catalogue_jobs_match_sql(spark, request, data):
     folder = request.getfixturevalue(data)
     assert_matches_sql(movies.uncatalogued_movies(spark, folder), movies.UNCATALOGUED_MOVIES_SQL, folder, ["movie_id"])
     assert_matches_sql(movies.popular_movies_by_genre(spark, folder), movies.POPULAR_MOVIES_BY_GENRE_SQL, folder, ["genre", "rank"])
+    assert_matches_sql(movies.movies_liked_together(spark, folder), movies.MOVIES_LIKED_TOGETHER_SQL, folder, ["movie_id", "rank"])
 
 
 def test_loans_survive_csv(spark, odd_dir):
