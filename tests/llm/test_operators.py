@@ -3,13 +3,14 @@
 import hashlib
 import os
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import (adaptive_rules, decontamination, language_model, line_dedup, mixing, near_duplicates,
+from tessera.llm import (adaptive_rules, decontamination, encoding, language_model, line_dedup, mixing, near_duplicates,
                          quality_model, repeats, sharding, token_store)
 from tessera.llm.components import connected_components
 
@@ -273,6 +274,19 @@ def test_language_model_learns_order_and_is_normalised():
     assert sum(after) == pytest.approx(1, abs=1e-4) and np.argmax(after) == 7
 
 
+def test_new_words_of_a_text_are_encoded_together(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, asked = encoding.WordEncoder(path), []
+    split = encoder.split
+    monkeypatch.setattr(encoder, "split", SimpleNamespace(findall=lambda text: asked.append(text) or split.findall(text)))
+    # Made up for the test: marks that combine, white space within words, and a special token.
+    plain, odd = "It's 12 caf\u00e9s, e\u0301t\u0301 \u0301a \u03a3\u0391\u03a3 it's", "x\u00a0y \u2003 a\x1cb <|endoftext|>z new"
+    for text in (plain, odd, plain + " " + odd):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        if text == plain:
+            assert len(asked) == 2  # one for ASCII words and one for all others
+
+
 def test_words_with_own_vectors_grow_with_the_corpus(spark):
     found = []
     for n in (50, 5000):
