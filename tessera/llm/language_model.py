@@ -39,7 +39,9 @@ OWN_COUNT = 0.2
 COMMON_WORDS = 200_000
 END_HASH = 0
 FLUSH_WORDS = 400_000
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+# Words whose symbols a task remembers. Frequent words come early; most later ones are rare and not worth their memory.
+KNOWN_WORDS = 200_000
 BATCH = 4096  # symbols in a training step; the first steps take fewer
 BLOCK = 1 << 16  # floats that are averaged together
 FIRST_SHARE = 8  # one in so many texts trains the common start; the copies go on from there with all others
@@ -136,7 +138,7 @@ def learn_vocabulary(counts: DataFrame, endings: np.ndarray, most: int = COMMON_
 
 
 class Reader:
-    """Turns texts into frequent tokens and symbols, looking each distinct word up once."""
+    """Turns texts into frequent tokens and symbols, looking up the distinct words of a slice that it doesn't remember."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.place = {h: i for i, h in enumerate(vocabulary.hashes.tolist())}
@@ -146,7 +148,9 @@ class Reader:
 
     def look_up(self, word: bytes) -> tuple[int, int]:
         i = self.place.get(word_hash(word), -1)
-        found = self.known[word] = (i, self.symbols[i] if i >= 0 else self.endings[ending_of(word)])
+        found = i, self.symbols[i] if i >= 0 else self.endings[ending_of(word)]
+        if len(self.known) < KNOWN_WORDS:
+            self.known[word] = found
         return found
 
     def read(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -156,8 +160,6 @@ class Reader:
         In the line ``BEFORE`` marks stand before each text, and an end after it.
         """
         words, at, lengths = split_words(texts)
-        if len(self.known) > FLUSH_WORDS:
-            self.known.clear()
         known, look_up = self.known, self.look_up
         found = np.array([known.get(w) or look_up(w) for w in words], np.int64).reshape(-1, 2)
         line = np.full(len(at) + len(lengths) * (BEFORE + 1), self.before)

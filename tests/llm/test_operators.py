@@ -6,6 +6,7 @@ from itertools import combinations
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -274,6 +275,19 @@ def test_language_model_learns_order_and_is_normalised():
     assert sum(after) == pytest.approx(1, abs=1e-4) and np.argmax(after) == 7
 
 
+def test_reader_remembers_few_words_and_reads_all(monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", 3)
+    hashes = np.array([language_model.word_hash(w) for w in (b"tea", b"milk")])
+    endings = np.arange(2, language_model.ENDINGS + 3)
+    reader = language_model.Reader(language_model.Vocabulary(hashes, np.array([5, 4]), np.zeros(2, int), np.ones(2, bool),
+                                                             np.array([0, 1]), endings, np.ones(len(endings) + 2)))
+    for _ in range(2):
+        words, at, place, lengths, _ = reader.read(pa.array(["some tea and milk for all", "tea or milk"]))
+        assert [words[i] for i in at] == b"some tea and milk for all tea or milk".split() and lengths.tolist() == [6, 3]
+        assert place[at].tolist() == [-1, 0, -1, 1, -1, -1, 0, -1, 1]
+    assert len(reader.known) == 3
+
+
 def test_new_words_of_a_text_are_encoded_together(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder, asked = encoding.WordEncoder(path), []
