@@ -48,6 +48,11 @@ def test_ratings_are_estimated_without_their_values(spark, sf_small):
     assert len({r.predicted for r in rating_predictions.predict_ratings(train, unknown).collect()}) == 3
 
 
+def test_training_ratings_are_split_off_once(spark, sf_small):
+    for part in rating_predictions.latest_held_out(movies.ingest.load_ratings(spark, sf_small)):
+        assert "Exchange" not in part._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("data", ["sf_mid", "odd_dir"])
 def test_catalogue_jobs_match_sql(spark, request, data):
     folder = request.getfixturevalue(data)
